@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,6 +98,48 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return sarima.sarima_forecast(ev.train_rows(features, cutoff), ev.test_rows(features, cutoff))
 
 
+METRICS_SCHEMA = "source string, cutoff date, model string, mae double, rmse double, mape double"
+
+
+def metrics_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored model metrics, whichever exists first.
+
+    ``source`` is ``evaluation`` (the metrics document of
+    :func:`evaluate_forecasts`, one row per model), else ``holdout`` (the
+    saved forest's holdout metrics, one row), else ``unavailable`` (one row,
+    no values).
+    """
+    reports = feature_store(spark, data_dir).root + "/reports/metrics"
+    try:
+        doc = spark.read.json(reports)
+    except AnalysisException:
+        doc = None
+    if doc is not None and "cutoff" in doc.columns:
+        latest = doc.withColumn("_file", F.input_file_name())
+        newest = latest.agg(F.max("_file")).first()[0]
+        doc = latest.filter(F.col("_file") == newest)
+        parts = [
+            doc.select(
+                F.lit("evaluation").alias("source"),
+                F.to_date("cutoff").alias("cutoff"),
+                F.lit(name).alias("model"),
+                F.col(f"{name}.mae").cast("double").alias("mae"),
+                F.col(f"{name}.rmse").cast("double").alias("rmse"),
+                F.col(f"{name}.mape").cast("double").alias("mape"),
+            )
+            for name in ev.MODEL_NAMES.values()
+        ]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    try:
+        _, meta = saved_model(spark, data_dir)
+    except modeling.ModelNotFound:
+        return spark.createDataFrame([("unavailable", None, None, None, None, None)], METRICS_SCHEMA)
+    m = meta["holdout_metrics"]
+    return spark.createDataFrame(
+        [("holdout", meta["cutoff"], "random_forest", m["mae"], m["rmse"], m["mape"])], METRICS_SCHEMA
+    )
+
+
 def evaluate_forecasts(
     spark: SparkSession, data_dir: str, test_weeks: int | None = None
 ) -> DataFrame:

@@ -178,3 +178,18 @@ def test_forecast_series_empty_test_side():
     train = pd.DataFrame({"city": ["A"], "landmark_id": ["x"], "week_start": [dt.date(2024, 1, 1)], LABEL: [1.0]})
     test = pd.DataFrame(columns=["city", "landmark_id", "test_week", "test_count"])
     assert sarima.forecast_series(train, test).empty
+
+
+def test_metrics_latest_sources(spark, trained):
+    data_dir, summary = trained
+    rows = {r.model: r for r in jobs.metrics_latest(spark, data_dir).collect()}
+    if set(rows) == {"random_forest"}:
+        assert rows["random_forest"].source == "holdout"
+        assert rows["random_forest"].mae == pytest.approx(summary.mae)
+    jobs.evaluate_forecasts(spark, data_dir)
+    rows = {r.model: r for r in jobs.metrics_latest(spark, data_dir).collect()}
+    assert set(rows) == {"baseline", "random_forest", "sarimax"}
+    assert {r.source for r in rows.values()} == {"evaluation"}
+    assert rows["random_forest"].cutoff == summary.cutoff
+    other = sf_dir("sf0.001")
+    assert [r.source for r in jobs.metrics_latest(spark, other).collect()] in (["unavailable"], ["holdout"], ["evaluation"] * 3)
