@@ -24,6 +24,37 @@ def upsert_latest(
     return latest_by(rows, keys, version)
 
 
+def month_part(ts) -> object:
+    """Part label of a row: the year-month of its timestamp, ``none`` without one."""
+    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
+
+
+def upsert_parts(
+    table, batch: DataFrame, keys: list[str], version: str, part_of, cut=lambda df: df
+) -> None:
+    """Merge ``batch`` into a :class:`PartitionedTable`, rewriting only the parts it touches.
+
+    Touched parts are those of the batch rows and those holding stored
+    versions of the batch keys (a newer version may move a row to another
+    part). Finding the latter reads only the key and part columns of the
+    stored table. ``cut`` materialises the merged rows before they are
+    written, so the write does not re-read what it replaces.
+    """
+    part = table.part_col
+    fresh = latest_by(batch, keys, version)
+    current = table.read()
+    holding = current.join(fresh.select(*keys).distinct(), keys, "left_semi").select(
+        part_of(current).alias(part)
+    )
+    parts_df = fresh.select(part_of(fresh).alias(part)).unionByName(holding).distinct()
+    touched = sorted(r[0] for r in parts_df.collect())
+    if not touched:
+        return
+    old = table.read_parts(touched)
+    merged = latest_by(old.unionByName(fresh.select(*old.columns)), keys, version)
+    table.replace_parts(cut(merged.withColumn(part, part_of(merged))), touched)
+
+
 def touched_series(previous_visits: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Series whose weekly rows a visits batch can change.
 

@@ -16,7 +16,7 @@ from footfall.plans.features import feature_store
 from footfall.schemas import RAW_SCHEMAS, VISITS
 from footfall.session import cut_lineage
 from footfall.sources.raw import read_table
-from footfall.sources.store import TableStore
+from footfall.sources.store import PartitionedTable, TableStore
 
 RAW_PREFIX = "raw/"
 VISIT_COLUMNS = [f.name for f in VISITS.fields]
@@ -56,10 +56,28 @@ def upsert(
     return store.read(name)
 
 
+def visits_table(store: TableStore) -> PartitionedTable:
+    """The stored visits, one row per visit_id, in parts by visit month."""
+    return PartitionedTable(store, "visits_merged", "visit_month", VISITS)
+
+
+def upsert_visits(table: PartitionedTable, batch: DataFrame) -> None:
+    """Merge a batch of deliveries into the stored visits, rewriting only touched months."""
+    merging.upsert_parts(
+        table,
+        batch.select(*VISIT_COLUMNS),
+        ["visit_id"],
+        "received_at",
+        lambda df: merging.month_part(df["visit_timestamp"]),
+        cut_lineage,
+    )
+
+
 def visits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered visits into the stored visits table (one row per visit_id)."""
-    batch = read_table(spark, data_dir, "visits").select(*VISIT_COLUMNS)
-    return upsert(feature_store(spark, data_dir), "visits_merged", batch, ["visit_id"], "received_at")
+    table = visits_table(feature_store(spark, data_dir))
+    upsert_visits(table, read_table(spark, data_dir, "visits"))
+    return table.read()
 
 
 def weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ folder is written.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 
@@ -75,3 +76,60 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"no committed version of stored table {name!r} in {self.root}")
         return self.spark.read.parquet(path)
+
+
+class PartitionedTable:
+    """A stored table split into parts, where a new version rewrites only some parts.
+
+    Each commit records a manifest naming, for every part, the version
+    folder that holds it. A version writes only the parts it changes; the
+    manifest carries the other parts over from the previous commit. Commits
+    stay atomic (one record per version) and no folder is ever deleted.
+    """
+
+    def __init__(self, store: TableStore, name: str, part_col: str, schema):
+        self.store = store
+        self.name = name
+        self.part_col = part_col
+        self.schema = schema
+
+    def manifest(self) -> dict[str, str]:
+        spark = self.store.spark
+        try:
+            log = spark.read.json(f"{self.store.root}/{self.name}/_commits")
+        except AnalysisException:
+            return {}
+        if "manifest" not in log.columns:
+            return {}
+        row = log.orderBy(F.col("version").desc()).select("manifest").first()
+        return json.loads(row["manifest"]) if row is not None else {}
+
+    def read(self) -> DataFrame:
+        """All rows of the current version (the part column is not included)."""
+        paths = sorted(self.manifest().values())
+        spark = self.store.spark
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        manifest = self.manifest()
+        paths = sorted(manifest[p] for p in parts if p in manifest)
+        spark = self.store.spark
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def replace_parts(self, df: DataFrame, touched: list[str]) -> None:
+        """Commit a version in which the ``touched`` parts hold exactly the rows of ``df``.
+
+        ``df`` carries the part column; touched parts left without rows
+        disappear from the manifest.
+        """
+        version, path = self.store.new_version_path(self.name)
+        df.write.partitionBy(self.part_col).parquet(path)
+        manifest = {p: v for p, v in self.manifest().items() if p not in set(touched)}
+        written = [r[0] for r in df.select(self.part_col).distinct().collect()]
+        for part in written:
+            manifest[part] = f"{path}/{self.part_col}={part}"
+        self.store.commit(self.name, version, manifest=json.dumps(manifest, sort_keys=True))

@@ -131,3 +131,28 @@ def test_redelivery_that_moves_a_visit_updates_both_series(spark):
     refresher.apply(moved)
     everything = visits.unionByName(moved)
     assert _features_sorted(refresher.features()) == _features_sorted(_full_rebuild(spark, data_dir, everything))
+
+
+def test_incremental_upsert_rewrites_only_touched_months(spark):
+    visits = read_table(spark, sf_dir("odd"), "visits")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="footfall-parts-"))
+    table = jobs.visits_table(store)
+    expected = sorted(rows_of_spark(latest_visits(visits)), key=repr)
+    a, b, c = _batches(visits)
+    for batch in [b, c, a, c]:
+        jobs.upsert_visits(table, batch)
+    assert sorted(rows_of_spark(table.read()), key=repr) == expected
+    before = table.manifest()
+    # Made-up late correction of one stored visit, moved to another month.
+    one = latest_visits(visits).filter("visit_timestamp >= '2024-06-01' AND visit_timestamp < '2024-07-01'").orderBy("visit_id").limit(1)
+    moved = one.withColumn("visit_timestamp", F.lit(dt.datetime(2024, 3, 15, 12)).cast("timestamp_ntz")).withColumn(
+        "received_at", F.lit(dt.datetime(2031, 1, 1)).cast("timestamp_ntz")
+    )
+    jobs.upsert_visits(table, moved)
+    after = table.manifest()
+    changed = {p for p in set(before) | set(after) if before.get(p) != after.get(p)}
+    assert changed == {"2024-03", "2024-06"}
+    got = table.read()
+    assert got.count() == len(expected)
+    vid = one.first().visit_id
+    assert got.filter(F.col("visit_id") == vid).first().visit_timestamp == dt.datetime(2024, 3, 15, 12)
