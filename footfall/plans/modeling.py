@@ -111,7 +111,8 @@ def metrics_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = feature_store(spark, data_dir).root + "/reports/metrics"
     try:
-        doc = spark.read.json(reports)
+        # One sub-folder per evaluation run; the newest file wins below.
+        doc = spark.read.json(f"{reports}/*")
     except AnalysisException:
         doc = None
     if doc is not None and "cutoff" in doc.columns:
