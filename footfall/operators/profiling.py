@@ -6,7 +6,7 @@ DataFrame and the checks are unioned, so no data passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -413,16 +413,15 @@ def late_arrivals(visits: DataFrame, late_after_sec: int = 86_400) -> DataFrame:
     """Per (city, week): visits, late visits, late share and the largest delay in seconds.
 
     ``visits`` are the raw deliveries: a visit arrives with its first
-    delivery and is placed by its latest version. One window over visit_id
-    gives both.
+    delivery and is placed by its latest version. Both come from one grouped
+    aggregate per visit_id, which combines partially before the shuffle, so
+    even a visit_id delivered very many times never gathers in one task.
     """
-    w = Window.partitionBy("visit_id")
-    latest = Window.partitionBy("visit_id").orderBy(F.col("received_at").desc())
+    latest = F.max_by(F.struct("city", "visit_timestamp"), "received_at")
     per_visit = (
-        visits.select("visit_id", "city", "visit_timestamp", "received_at")
-        .withColumn("arrival", F.min("received_at").over(w))
-        .withColumn("_rank", F.row_number().over(latest))
-        .filter((F.col("_rank") == 1))
+        visits.groupBy("visit_id")
+        .agg(F.min("received_at").alias("arrival"), latest.alias("_v"))
+        .select("arrival", F.col("_v.city").alias("city"), F.col("_v.visit_timestamp").alias("visit_timestamp"))
         .filter(F.col("city").isNotNull() & F.col("visit_timestamp").isNotNull())
         .withColumn("delay", F.timestamp_diff("SECOND", F.col("visit_timestamp"), F.col("arrival")))
     )
