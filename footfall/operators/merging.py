@@ -30,7 +30,7 @@ def month_part(ts) -> object:
 
 
 def upsert_parts(
-    table, batch: DataFrame, keys: list[str], version: str, part_of, cut=lambda df: df
+    table, batch: DataFrame, keys: list[str], version: str, part_of, cut=lambda df: df, attach=None
 ) -> None:
     """Merge ``batch`` into a :class:`PartitionedTable`, rewriting only the parts it touches.
 
@@ -48,11 +48,11 @@ def upsert_parts(
     )
     parts_df = fresh.select(part_of(fresh).alias(part)).unionByName(holding).distinct()
     touched = sorted(r[0] for r in parts_df.collect())
-    if not touched:
+    if not touched and attach is None:
         return
     old = table.read_parts(touched)
     merged = latest_by(old.unionByName(fresh.select(*old.columns)), keys, version)
-    table.replace_parts(cut(merged.withColumn(part, part_of(merged))), touched)
+    table.replace_parts(cut(merged.withColumn(part, part_of(merged))), touched, attach)
 
 
 def touched_series(previous_visits: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -69,6 +69,23 @@ def touched_series(previous_visits: DataFrame | None, batch: DataFrame) -> DataF
     return new.filter(F.col("city").isNotNull() & F.col("landmark_id").isNotNull()).distinct()
 
 
+def rows_for_refresh(
+    previous_visits: DataFrame | None, batch: DataFrame, touched: DataFrame
+) -> DataFrame | None:
+    """Stored visit rows that can matter for the touched series after a batch.
+
+    Rows of the touched series, plus every stored version of the batch's
+    visit_ids (a newer stored version, even one without a series, must still
+    win over an older re-delivery). Other rows cannot change a touched
+    series, so the refresh never deduplicates the whole table.
+    """
+    if previous_visits is None:
+        return None
+    in_series = previous_visits.join(F.broadcast(touched), SERIES_KEY, "left_semi")
+    same_ids = previous_visits.join(batch.select("visit_id").distinct(), "visit_id", "left_semi")
+    return in_series.unionByName(same_ids)
+
+
 def refresh_features(
     stored: DataFrame | None,
     merged_visits: DataFrame,

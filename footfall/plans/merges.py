@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall.operators import merging
 from footfall.operators.cleaning import flatten_catalog, latest_weather, weather_flags
@@ -80,12 +81,31 @@ def visits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+WEATHER_SCHEMA = T.StructType([f for f in RAW_SCHEMAS["weather_daily"].fields])
+
+
+def weather_table(store: TableStore) -> PartitionedTable:
+    """The stored weather, one row per city and day, in parts by month."""
+    return PartitionedTable(store, "weather_merged", "weather_month", WEATHER_SCHEMA)
+
+
+def upsert_weather(table: PartitionedTable, batch: DataFrame) -> None:
+    """Merge weather deliveries, rewriting only the months the batch touches."""
+    merging.upsert_parts(
+        table,
+        latest_weather(batch).select(*WEATHER_COLUMNS),
+        ["city", "date"],
+        "updated_at",
+        lambda df: merging.month_part(df["date"]),
+        cut_lineage,
+    )
+
+
 def weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert weather deliveries into one row per city and day, the latest version winning."""
-    batch = latest_weather(read_table(spark, data_dir, "weather_daily")).select(*WEATHER_COLUMNS)
-    return upsert(
-        feature_store(spark, data_dir), "weather_merged", batch, ["city", "date"], "updated_at"
-    )
+    table = weather_table(feature_store(spark, data_dir))
+    upsert_weather(table, read_table(spark, data_dir, "weather_daily"))
+    return table.read()
 
 
 # --------------------------------------------------------------------------
@@ -97,46 +117,58 @@ FEATURE_STATE = "feature_state"
 class FeatureRefresher:
     """Keeps a stored feature table equal to a full rebuild over all visits received so far.
 
-    The merged visits and the feature table of one state live in one version
-    folder with a single commit, so a stop between writing them can never
-    leave them out of step; reprocessing a batch after a stop gives the same
-    state.
+    The merged visits are kept in parts by visit month, so a batch rewrites
+    only the months it touches; the refreshed feature table is written into
+    the same version and named in the same commit record, so visits and
+    features can never be seen out of step. Reprocessing a batch after a stop
+    gives the same state.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None):
         self.spark = spark
         self.store = store or feature_store(spark, data_dir)
+        self.visits = PartitionedTable(self.store, FEATURE_STATE, "visit_month", VISITS)
         self.landmarks = flatten_catalog(read_table(spark, data_dir, "city_catalog"))
         self.weather = weather_flags(latest_weather(read_table(spark, data_dir, "weather_daily")))
         self.events = read_table(spark, data_dir, "city_events")
         self.holidays = read_table(spark, data_dir, "holidays")
 
-    def _current(self) -> tuple[DataFrame | None, DataFrame | None]:
-        path = self.store.current_path(FEATURE_STATE)
-        if path is None:
-            return None, None
-        read = self.spark.read
-        return read.parquet(f"{path}/visits"), read.parquet(f"{path}/features")
+    def _stored_features(self) -> DataFrame | None:
+        path = self.visits.commit_info("features")
+        return None if path is None else self.spark.read.parquet(path)
 
     def features(self) -> DataFrame:
-        _, features = self._current()
+        features = self._stored_features()
         if features is None:
             raise FileNotFoundError("no feature state stored yet")
         return features
 
     def apply(self, batch: DataFrame) -> None:
         """Merge one batch of delivered visits and refresh the affected series."""
-        visits, features = self._current()
+        before = self.visits.read() if self.visits.manifest() else None
+        features = self._stored_features()
         batch = batch.select(*VISIT_COLUMNS)
-        merged = cut_lineage(merging.upsert_latest(visits, batch, ["visit_id"], "received_at"))
-        touched = merging.touched_series(visits, batch)
-        refreshed = merging.refresh_features(
-            features, merged, touched, self.landmarks, self.weather, self.events, self.holidays
+        touched = cut_lineage(merging.touched_series(before, batch))
+        after = merging.upsert_latest(
+            merging.rows_for_refresh(before, batch, touched), batch, ["visit_id"], "received_at"
+        )
+
+        def write_features(folder: str) -> dict:
+            refreshed = merging.refresh_features(
+                features, after, touched, self.landmarks, self.weather, self.events, self.holidays
+            )
+            refreshed.write.parquet(folder)
+            return {"features": folder}
+
+        merging.upsert_parts(
+            self.visits,
+            batch,
+            ["visit_id"],
+            "received_at",
+            lambda df: merging.month_part(df["visit_timestamp"]),
+            cut_lineage,
+            attach=write_features,
         )
-        version, path = self.store.new_version_path(FEATURE_STATE)
-        merged.write.parquet(f"{path}/visits")
-        refreshed.write.parquet(f"{path}/features")
-        self.store.commit(FEATURE_STATE, version)
 
 
 def arrival_batches(visits: DataFrame, period: str = "quarter") -> list[tuple[object, DataFrame]]:

@@ -93,17 +93,27 @@ class PartitionedTable:
         self.part_col = part_col
         self.schema = schema
 
-    def manifest(self) -> dict[str, str]:
+    def _latest_commit(self):
         spark = self.store.spark
         try:
             log = spark.read.json(f"{self.store.root}/{self.name}/_commits")
         except AnalysisException:
-            return {}
+            return None
         if "manifest" not in log.columns:
-            return {}
-        row = log.orderBy(F.col("version").desc()).select("manifest").first()
+            return None
+        return log.orderBy(F.col("version").desc()).first()
+
+    def manifest(self) -> dict[str, str]:
+        row = self._latest_commit()
         return json.loads(row["manifest"]) if row is not None else {}
 
+    def commit_info(self, key: str) -> str | None:
+        """A value recorded with the current commit (see ``replace_parts``)."""
+        row = self._latest_commit()
+        if row is None or key not in row.asDict():
+            return None
+        return row[key]
+
     def read(self) -> DataFrame:
         """All rows of the current version (the part column is not included)."""
         paths = sorted(self.manifest().values())
@@ -120,16 +130,20 @@ class PartitionedTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*paths)
 
-    def replace_parts(self, df: DataFrame, touched: list[str]) -> None:
+    def replace_parts(self, df: DataFrame, touched: list[str], attach=None) -> None:
         """Commit a version in which the ``touched`` parts hold exactly the rows of ``df``.
 
         ``df`` carries the part column; touched parts left without rows
-        disappear from the manifest.
+        disappear from the manifest. ``attach``, if given, is called with a
+        fresh folder of the new version before the commit and returns values
+        recorded in the same commit record, so companion data written there
+        becomes visible together with the parts.
         """
         version, path = self.store.new_version_path(self.name)
         df.write.partitionBy(self.part_col).parquet(path)
+        extra = attach(f"{path}_attached") if attach is not None else {}
         manifest = {p: v for p, v in self.manifest().items() if p not in set(touched)}
         written = [r[0] for r in df.select(self.part_col).distinct().collect()]
         for part in written:
             manifest[part] = f"{path}/{self.part_col}={part}"
-        self.store.commit(self.name, version, manifest=json.dumps(manifest, sort_keys=True))
+        self.store.commit(self.name, version, manifest=json.dumps(manifest, sort_keys=True), **extra)

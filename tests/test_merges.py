@@ -156,3 +156,23 @@ def test_incremental_upsert_rewrites_only_touched_months(spark):
     assert got.count() == len(expected)
     vid = one.first().visit_id
     assert got.filter(F.col("visit_id") == vid).first().visit_timestamp == dt.datetime(2024, 3, 15, 12)
+
+
+def test_newer_stored_version_without_series_beats_older_redelivery(spark):
+    data_dir = sf_dir("sf0.001")
+    visits = read_table(spark, data_dir, "visits")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="footfall-order-"))
+    refresher = jobs.FeatureRefresher(spark, data_dir, store)
+    base = latest_visits(visits).filter("city IS NOT NULL AND landmark_id IS NOT NULL AND visit_timestamp IS NOT NULL")
+    picked = base.orderBy("visit_id").limit(3)
+    # Made-up deliveries: a late version without a city arrives first, then an
+    # older version of the same visits with its city.
+    newer = picked.withColumn("city", F.lit(None).cast("string")).withColumn(
+        "received_at", F.lit(dt.datetime(2031, 1, 1)).cast("timestamp_ntz")
+    )
+    older = picked.withColumn("received_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    refresher.apply(visits)
+    refresher.apply(newer)
+    refresher.apply(older)
+    everything = visits.unionByName(newer).unionByName(older)
+    assert _features_sorted(refresher.features()) == _features_sorted(_full_rebuild(spark, data_dir, everything))
