@@ -98,6 +98,13 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return sarima.sarima_forecast(ev.train_rows(features, cutoff), ev.test_rows(features, cutoff))
 
 
+def sarima_horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout MAE, RMSE and MAPE of the seasonal forecast per horizon step."""
+    features, cutoff = features_and_cutoff(spark, data_dir)
+    train, test = ev.train_rows(features, cutoff), ev.test_rows(features, cutoff)
+    return sarima.horizon_errors(sarima.sarima_forecast(train, test), test)
+
+
 METRICS_SCHEMA = "source string, cutoff date, model string, mae double, rmse double, mape double"
 
 

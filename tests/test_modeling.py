@@ -193,3 +193,13 @@ def test_metrics_latest_sources(spark, trained):
     assert rows["random_forest"].cutoff == summary.cutoff
     other = sf_dir("sf0.001")
     assert [r.source for r in jobs.metrics_latest(spark, other).collect()] in (["unavailable"], ["holdout"], ["evaluation"] * 3)
+
+
+def test_sarima_horizon_errors_cover_every_test_row(spark):
+    data_dir = sf_dir("sf0.01")
+    features, cutoff = features_and_cutoff(spark, data_dir)
+    got = {r.horizon: r for r in jobs.sarima_horizon_errors(spark, data_dir).collect()}
+    test_rows = features.filter(F.col("week_start") >= F.lit(cutoff)).count()
+    assert sum(r.rows for r in got.values()) == test_rows
+    assert sorted(got) == list(range(1, max(got) + 1))
+    assert all(r.rmse >= r.mae >= 0 for r in got.values())
