@@ -117,8 +117,11 @@ def shingle_sets(docs: DataFrame, threshold_pct: int, shingle_words: int) -> Dat
     return docs.mapInArrow(describe, schema)
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold_pct: int, shingle_words: int) -> DataFrame:
-    """The pairs ``a, b`` of document ids whose shingle sets are similar enough, compared exactly."""
+def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold_pct: int, shingle_words: int) -> DataFrame:
+    """The pairs ``a, b`` of document ids whose shingle sets are similar enough, compared exactly.
+
+    ``texts`` has the ``id`` and ``text`` of every document in a pair.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: dict[str, tuple] = {"a": (None, None), "b": (None, None)}
@@ -138,8 +141,6 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold_pct: int, shingle
                 kept.append(100 * shared >= threshold_pct * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = cut_lineage(docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id"))
     both = pairs.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
@@ -161,17 +162,20 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     nodes = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "node")
 
     together = Window.partitionBy("token")
-    lead = F.min(F.struct(F.xxhash64("node", F.pmod("token", F.lit(LEADERS))).alias("draw"), "node", "n")).over(together)
-    posted = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
+    lead = F.min(F.struct(F.xxhash64("node", F.pmod("token", F.lit(LEADERS))).alias("draw"), "node")).over(together)
+    posted = nodes.select("node", F.explode("tokens").alias("token"))
     posted = posted.withColumn("lead", lead).withColumn("sharers", F.count("*").over(together)).where("sharers > 1")
-    posted = cut_lineage(posted.select("token", "node", "n", F.col("lead.node").alias("lead"), F.col("lead.n").alias("lead_n")))
-    profiles = cut_lineage(nodes.join(posted.select("node").distinct(), "node", "left_semi").select("node", *others, *BITS))
+    posted = cut_lineage(posted.select("token", "node", F.col("lead.node").alias("lead")))
+    sharing = cut_lineage(posted.select("node").distinct())
+    profiles = cut_lineage(nodes.join(sharing, "node", "left_semi").select("node", F.col("n_shingles").alias("n"), *others, *BITS))
+    # the one time that texts are shuffled: those of documents that share a rare token with another
+    texts = cut_lineage(docs.select(F.col("doc_id").alias("id"), "text").join(sharing.withColumnRenamed("node", "id"), "id"))
 
     def of(side: str, *columns: str) -> DataFrame:
         return profiles.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns))
 
     differing = " + ".join(f"bit_count(x_{c} ^ y_{c})" for c in BITS)
-    may_link = f"100 * least(n, m) >= {threshold_pct} * greatest(n, m) and {100 + threshold_pct} * ({differing}) <= {100 - threshold_pct} * (n + m)"
+    may_link = f"100 * least(x_n, y_n) >= {threshold_pct} * greatest(x_n, y_n) and {100 + threshold_pct} * ({differing}) <= {100 - threshold_pct} * (x_n + y_n)"
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Of pairs that share a token under the first order, those that do so under every other."""
@@ -179,18 +183,18 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
         pairs = pairs.join(of("a", *others), "a").join(of("b", *others), "b")
         return pairs.where(" and ".join(f"arrays_overlap(a_{c}, b_{c})" for c in others)).select("a", "b")
 
-    led = posted.where("node != lead").select(F.col("node").alias("x"), F.col("lead").alias("y"), "n", F.col("lead_n").alias("m")).distinct()
-    first = cut_lineage(candidates(led.join(of("x", *BITS), "x").join(of("y", *BITS), "y").where(may_link)))
-    links = cut_lineage(similar_pairs(first, docs, threshold_pct, shingle_words))
+    led = posted.where("node != lead").select(F.col("node").alias("x"), F.col("lead").alias("y")).distinct()
+    first = cut_lineage(candidates(led.join(of("x", "n", *BITS), "x").join(of("y", "n", *BITS), "y").where(may_link)))
+    links = cut_lineage(similar_pairs(first, texts, threshold_pct, shingle_words))
     found = connected_components(links)
 
-    placed = posted.join(found, "node", "left").select("token", "node", "n", F.coalesce("component", "node").alias("component"))
+    placed = posted.join(found, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.withColumn("least", F.min("component").over(together)).withColumn("most", F.max("component").over(together)).where("least < most")
-    apart = cut_lineage(apart.select("token", F.col("node").alias("x"), "n", "component").join(of("x", *BITS), "x"))
-    other = apart.select("token", F.col("x").alias("y"), F.col("n").alias("m"), F.col("component").alias("other"), *(F.col(f"x_{c}").alias(f"y_{c}") for c in BITS))
+    apart = cut_lineage(apart.select("token", F.col("node").alias("x"), "component").join(of("x", "n", *BITS), "x"))
+    other = apart.select("token", F.col("x").alias("y"), F.col("component").alias("other"), *(F.col(f"x_{c}").alias(f"y_{c}") for c in ["n", *BITS]))
     crossing = apart.alias("l").join(other.alias("r"), F.expr(f"l.token = r.token and component < other and {may_link}"))
     second = cut_lineage(candidates(crossing).join(first, ["a", "b"], "left_anti"))
-    links = links.unionByName(similar_pairs(second, docs, threshold_pct, shingle_words))
+    links = links.unionByName(similar_pairs(second, texts, threshold_pct, shingle_words))
     found = connected_components(links)
 
     named = classes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
