@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -189,14 +190,24 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
-    """Digests of every text's ids and of what they decode to: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
-    decimal = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decode_documents(encode_documents(docs, path), path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(decimal, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Digests of every text's ids and of what they decode to: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
+
+    Both directions run in one pass, so ids never leave the worker process.
+    """
+
+    def digests(data: np.ndarray, counts: np.ndarray) -> list[str]:
+        ends = np.cumsum(counts).tolist()
+        return [hashlib.sha256(data[a:b]).hexdigest() for a, b in pairwise([0, *ends])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            ids, counts = codec(path).encode([text or "" for text in batch.column("text").to_pylist()])
+            ends = np.cumsum(counts).tolist()
+            decimal = [hashlib.sha256(" ".join(map(str, ids[a:b].tolist())).encode()).hexdigest() for a, b in pairwise([0, *ends])]
+            decoded = digests(*codec(path).decode(ids, counts))
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": counts, "ids_sha256": decimal, "decoded_sha256": decoded})
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ class PieceTable(dict):
     table between tasks.
     """
 
-    def __init__(self, encode: Callable[[list], Ragged], dtype: type, limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list], Ragged], dtype: type, limit: int = 600_000):
         super().__init__()
         self.encode, self.limit, self.dtype = encode, limit, dtype
         self._reset()
