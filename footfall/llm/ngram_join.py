@@ -19,12 +19,13 @@ most pairs of a large group before their texts are fetched.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,15 +49,18 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
-def token_frequencies(docs: DataFrame, shingle_words: int) -> np.ndarray:
-    """How common tokens are, by their leading bits: the bit length of a counter over all documents."""
+def hash_counters(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """How often hashes occur over all rows, by their leading bits: the bit length of each of a fixed number of counters.
+
+    Each array that ``hashes`` yields for a batch holds distinct values.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            for text in _texts(batch):
-                # a set's tokens are distinct, and a doubled counter doesn't harm an order
-                counters[shingle_set(text, shingle_words) >> np.uint64(64 - COUNTER_BITS)] += 1
+            for values in hashes(batch):
+                # two values of an array that share a counter may count once, which harms neither an order nor a filter
+                counters[values >> np.uint64(64 - COUNTER_BITS)] += 1
         packed = [zstandard.compress(part.tobytes(), 1) for part in np.split(counters, PARTS)]
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "counters": pa.array(packed, pa.binary())})
 
@@ -71,7 +75,7 @@ def token_frequencies(docs: DataFrame, shingle_words: int) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counters": pa.array([lengths.tobytes()], pa.binary())})
 
     schema = "part int, counters binary"
-    parts = docs.select("text").mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
+    parts = rows.mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
     found = {row.part: np.frombuffer(row.counters, np.uint8) for row in parts.collect()}
     empty = np.zeros((1 << COUNTER_BITS) // PARTS, np.uint8)
     return np.concatenate([found.get(part, empty) for part in range(PARTS)])
@@ -80,41 +84,70 @@ def token_frequencies(docs: DataFrame, shingle_words: int) -> np.ndarray:
 def _prefix(tokens: np.ndarray, common: np.ndarray, seed: int, size: int) -> np.ndarray:
     """The first ``size`` tokens in the order of ``seed``, rare ones first."""
     shuffled = mix(tokens ^ np.uint64(seed)) if seed else tokens
-    order = (common.astype(np.uint64) << np.uint64(56)) | (shuffled >> np.uint64(8))
+    order = (common[tokens >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64) << np.uint64(56)) | (shuffled >> np.uint64(8))
     return tokens[np.argpartition(order, size - 1)[:size]]
 
 
-def shingle_sets(docs: DataFrame, threshold_pct: int, shingle_words: int) -> DataFrame:
-    """Per document its set's size, digest and prefixes: ``doc_id, n_shingles, set_key, tokens``, other orders' tokens and its bitmap.
+def _prefix_size(n: int, threshold_pct: int) -> int:
+    """First tokens of which two similar sets share one, for a set of ``n``."""
+    return n - (threshold_pct * n + 99) // 100 + 1
+
+
+def shingle_sets(docs: DataFrame, common: Broadcast, threshold_pct: int, shingle_words: int) -> DataFrame:
+    """Per document its set's size, digest and first tokens: ``doc_id, n_shingles, set_key, tokens``."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text, shingle_words) for text in _texts(batch)]
+            keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+            firsts = [_prefix(s, common.value, 0, _prefix_size(len(s), threshold_pct)).view(np.int64) if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(map(len, sets), pa.int64()), "set_key": pa.array(keys, pa.binary()), "tokens": pa.array(firsts, pa.list_(pa.int64()))})
+
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, tokens array<long>")
+
 
-    The other orders' tokens are cut to 32 bits: two that fall together can
-    only add a candidate, never lose one.
+def set_profiles(texts: DataFrame, common: Broadcast, threshold_pct: int, shingle_words: int) -> DataFrame:
+    """What rules out pairs before their texts are compared: ``node, n``, first tokens under the other orders, bitmap.
+
+    These tokens are cut to 32 bits: two that fall together can only add a
+    candidate, never lose one.
     """
-    frequencies = docs.sparkSession.sparkContext.broadcast(token_frequencies(docs, shingle_words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, firsts, others, bitmaps = [], [], [], [[] for _ in OTHER_ORDERS], []
+            sizes, others, bitmaps = [], [[] for _ in OTHER_ORDERS], []
             for text in _texts(batch):
                 tokens = shingle_set(text, shingle_words)
-                n = len(tokens)
-                sizes.append(n)
-                keys.append(xxhash.xxh3_128_digest(tokens.tobytes()) if n else None)
+                sizes.append(len(tokens))
                 odd = np.bincount((tokens & np.uint64(64 * len(BITS) - 1)).astype(np.int64), minlength=64 * len(BITS)) & 1
                 bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                size = n - (threshold_pct * n + 99) // 100 + 1
-                common = frequencies.value[tokens >> np.uint64(64 - COUNTER_BITS)] if n else None
-                firsts.append(_prefix(tokens, common, 0, size).view(np.int64) if n else None)
                 for seed, prefixes in zip(OTHER_ORDERS, others, strict=True):
-                    prefixes.append(_prefix(tokens, common, seed, size).astype(np.uint32).view(np.int32) if n else None)
-            columns = {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()), "tokens": pa.array(firsts, pa.list_(pa.int64()))}
+                    prefixes.append(_prefix(tokens, common.value, seed, _prefix_size(len(tokens), threshold_pct)).astype(np.uint32).view(np.int32))
+            columns = {"node": batch.column("id"), "n": pa.array(sizes, pa.int64())}
             columns |= {f"other{k}": pa.array(prefixes, pa.list_(pa.int32())) for k, prefixes in enumerate(others)}
-            columns |= dict(zip(BITS, map(pa.array, np.array(bitmaps).T.copy()), strict=True))
+            columns |= dict(zip(BITS, map(pa.array, np.array(bitmaps, np.int64).reshape(-1, len(BITS)).T.copy()), strict=True))
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id long, n_shingles long, set_key binary, tokens array<long>" + "".join(f", other{k} array<int>" for k in range(len(OTHER_ORDERS)))
-    schema += "".join(f", {c} long" for c in BITS)
-    return docs.mapInArrow(describe, schema)
+    schema = "node long, n long" + "".join(f", other{k} array<int>" for k in range(len(OTHER_ORDERS))) + "".join(f", {c} long" for c in BITS)
+    return texts.mapInArrow(describe, schema)
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, text`` of the documents whose ``id`` is in ``ids``.
+
+    Counters of the ids, as large at any data size, let few other texts into the shuffle.
+    """
+
+    def hashed(column: pa.Array) -> np.ndarray:
+        return mix(column.fill_null(0).to_numpy().view(np.uint64))
+
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_counters(ids.select("id"), lambda batch: iter([hashed(batch.column("id"))])))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.value[hashed(batch.column("id")) >> np.uint64(64 - COUNTER_BITS)] > 0))
+
+    return docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(select, "id long, text string").join(ids, "id")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold_pct: int, shingle_words: int) -> DataFrame:
@@ -156,7 +189,9 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     no shingles and stay alone. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = cut_lineage(shingle_sets(docs, threshold_pct, shingle_words))
+    frequencies = hash_counters(docs.select("text"), lambda batch: (shingle_set(text, shingle_words) for text in _texts(batch)))
+    common = docs.sparkSession.sparkContext.broadcast(frequencies)
+    sets = cut_lineage(shingle_sets(docs, common, threshold_pct, shingle_words))
     classes = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     others = [f"other{k}" for k in range(len(OTHER_ORDERS))]
     nodes = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "node")
@@ -166,10 +201,9 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     posted = nodes.select("node", F.explode("tokens").alias("token"))
     posted = posted.withColumn("lead", lead).withColumn("sharers", F.count("*").over(together)).where("sharers > 1")
     posted = cut_lineage(posted.select("token", "node", F.col("lead.node").alias("lead")))
-    sharing = cut_lineage(posted.select("node").distinct())
-    profiles = cut_lineage(nodes.join(sharing, "node", "left_semi").select("node", F.col("n_shingles").alias("n"), *others, *BITS))
-    # the one time that texts are shuffled: those of documents that share a rare token with another
-    texts = cut_lineage(docs.select(F.col("doc_id").alias("id"), "text").join(sharing.withColumnRenamed("node", "id"), "id"))
+    # texts are shuffled once: those of documents that share a rare token with another
+    texts = cut_lineage(texts_of(docs, cut_lineage(posted.select(F.col("node").alias("id")).distinct())))
+    profiles = cut_lineage(set_profiles(texts, common, threshold_pct, shingle_words))
 
     def of(side: str, *columns: str) -> DataFrame:
         return profiles.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns))
