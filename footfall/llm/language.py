@@ -54,13 +54,15 @@ class ContextTrees:
             contexts, row = np.unique(context, return_inverse=True)
             shorter = np.searchsorted(parents, contexts % m ** max(order - 1, 0))
             costs = tables[-1][shorter]
-            seen = np.zeros(costs.shape, np.float64)
-            np.add.at(seen, (row, symbols[:, 3], language), counts)
-            total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                escaped = costs + np.where(total > 0, np.log2((total + kinds) / kinds), 0)
-                costs = np.where(seen > 0, np.log2((total + kinds) / seen), escaped)
-            tables.append(costs.astype(np.float32))
+            for k in range(len(languages)):
+                own = language == k
+                seen = np.bincount(row[own] * m + symbols[own, 3], counts[own], len(contexts) * m).reshape(-1, m)
+                total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
+                # an escape is as likely as the number of bytes seen here, which no unknown context has
+                costs[:, :, k] += np.log2(np.where(kinds > 0, (total + kinds) / np.maximum(kinds, 1), 1))
+                known = seen > 0
+                costs[:, :, k][known] = np.log2(((total + kinds) / np.where(known, seen, 1))[known])
+            tables.append(costs)
             start += len(tables[-2])
             # all triples that end in such a context lead to it, unless a longer one follows
             ends = np.arange(m**3).reshape(-1, m**order)
