@@ -200,7 +200,7 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     lead = F.min(F.struct(F.xxhash64("node", F.pmod("token", F.lit(LEADERS))).alias("draw"), "node")).over(together)
     posted = nodes.select("node", F.explode("tokens").alias("token"))
     posted = posted.withColumn("lead", lead).withColumn("sharers", F.count("*").over(together)).where("sharers > 1")
-    posted = cut_lineage(posted.select("token", "node", F.col("lead.node").alias("lead")))
+    posted = cut_lineage(posted.select("token", "node", "sharers", F.col("lead.node").alias("lead")))
     # texts are shuffled once: those of documents that share a rare token with another
     texts = cut_lineage(texts_of(docs, cut_lineage(posted.select(F.col("node").alias("id")).distinct())))
     profiles = cut_lineage(set_profiles(texts, common, threshold_pct, shingle_words))
@@ -222,7 +222,8 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     links = cut_lineage(similar_pairs(first, texts, threshold_pct, shingle_words))
     found = connected_components(links)
 
-    placed = posted.join(found, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component"))
+    # two nodes that share a token have been compared already, as one of them led
+    placed = posted.where("sharers > 2").join(found, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.withColumn("least", F.min("component").over(together)).withColumn("most", F.max("component").over(together)).where("least < most")
     apart = cut_lineage(apart.select("token", F.col("node").alias("x"), "component").join(of("x", "n", *BITS), "x"))
     other = apart.select("token", F.col("x").alias("y"), F.col("component").alias("other"), *(F.col(f"x_{c}").alias(f"y_{c}") for c in ["n", *BITS]))
