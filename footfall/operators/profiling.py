@@ -169,7 +169,9 @@ def raw_quality_checks(
 ) -> DataFrame:
     """Named checks of the raw tables as delivered, repeats included."""
     spark = visits.sparkSession
-    missing = sum(1 for f in VISITS.fields if f.name not in visits.columns)
+    absent = [f for f in VISITS.fields if f.name not in visits.columns]
+    missing = len(absent)
+    visits = visits.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
     lo = F.lit(SPAN_START).cast("timestamp_ntz")
     hi = F.lit(SPAN_END).cast("timestamp_ntz")
     fmt = "yyyy-MM-dd HH:mm:ss"
@@ -423,7 +425,8 @@ def late_arrivals(visits: DataFrame, late_after_sec: int = 86_400) -> DataFrame:
         .agg(F.min("received_at").alias("arrival"), latest.alias("_v"))
         .select("arrival", F.col("_v.city").alias("city"), F.col("_v.visit_timestamp").alias("visit_timestamp"))
         .filter(F.col("city").isNotNull() & F.col("visit_timestamp").isNotNull())
-        .withColumn("delay", F.timestamp_diff("SECOND", F.col("visit_timestamp"), F.col("arrival")))
+        # a difference of zone-less times, so that no session time zone shifts it
+        .withColumn("delay", F.expr("CAST(CAST(arrival - visit_timestamp AS INTERVAL SECOND) AS BIGINT)"))
     )
     return (
         per_visit.groupBy("city", week_start("visit_timestamp").alias("week_start"))

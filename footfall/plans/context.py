@@ -10,6 +10,7 @@ from footfall.plans.reports import catalog_landmarks, deduplicated_visits
 from footfall.sources.raw import read_table
 
 SAMPLE_SEED = 42
+SAMPLE_DRAWS = 100_000
 
 
 def daily_context_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +25,8 @@ def demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.demand_score(daily_context_grid(spark, data_dir))
 
 
-def weighted_sample(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
-    """One landmark-day per delivered visit, drawn in proportion to the demand index.
-
-    Drawing as many landmark-days as there are visit records sizes the
-    sample like the visit table it could simulate.
-    """
-    n = read_table(spark, data_dir, "visits").count()
+def weighted_sample(spark: SparkSession, data_dir: str, n: int = SAMPLE_DRAWS, seed: int = SAMPLE_SEED) -> DataFrame:
+    """``n`` landmark-days drawn in proportion to the demand index, with replacement."""
     return sampling.weighted_sample(
         demand_score(spark, data_dir), ["city", "landmark_id", "date"], "demand_score", n, seed
     )

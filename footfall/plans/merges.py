@@ -31,7 +31,7 @@ def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     its earlier copy atomically; NaN weather values are stored as NULL.
     Returns one row per table with the stored row count.
     """
-    tables = {name: read_table(spark, data_dir, name) for name in RAW_SCHEMAS}
+    tables = {name: read_table(spark, data_dir, name, exact=True) for name in RAW_SCHEMAS}
     store = feature_store(spark, data_dir)
     counts = []
     for name, df in tables.items():

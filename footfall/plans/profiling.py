@@ -8,11 +8,11 @@ from footfall.operators import profiling
 from footfall.plans.features import build_features, feature_store, weekly_visit_rows
 from footfall.plans.reports import catalog_landmarks, deduplicated_visits
 from footfall.schemas import RAW_SCHEMAS
-from footfall.sources.raw import read_table, read_tables
+from footfall.sources.raw import read_as_stored, read_table
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.table_shapes(read_tables(spark, data_dir, list(RAW_SCHEMAS)))
+    return profiling.table_shapes({name: read_as_stored(spark, data_dir, name) for name in RAW_SCHEMAS})
 
 
 def daily_visit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def referral_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.raw_quality_checks(
-        read_table(spark, data_dir, "visits"),
+        read_as_stored(spark, data_dir, "visits"),
         read_table(spark, data_dir, "city_catalog"),
         read_table(spark, data_dir, "weather_daily"),
         read_table(spark, data_dir, "city_events"),

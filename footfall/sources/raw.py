@@ -39,8 +39,8 @@ def _strip_nullability(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
-def schema_problems(found: T.StructType, declared: T.StructType) -> list[str]:
-    """Differences between a file's schema and the declared one."""
+def schema_problems(found: T.StructType, declared: T.StructType, exact: bool = False) -> list[str]:
+    """Differences between a file's schema and the declared one; extra columns count if ``exact``."""
     have = {f.name: _strip_nullability(f.dataType) for f in found.fields}
     problems = []
     for field in declared.fields:
@@ -51,18 +51,45 @@ def schema_problems(found: T.StructType, declared: T.StructType) -> list[str]:
                 f"column {field.name} is {have[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    if exact:
+        problems += [f"unexpected column {name}" for name in have if name not in declared.names]
     return problems
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table with the columns that its files have."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern under which a raw table's files arrive.
+
+    A table is a single file, or a folder of part files that may grow. A table
+    without any file is an error, as its stream would end without a row.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(path.toString())
+    if files.getFileStatus(path).isFile():
+        return str(data_dir), f"{name}.parquet"
+    if not any(part.getPath().getName().endswith(".parquet") for part in files.listStatus(path)):
+        raise FileNotFoundError(f"no Parquet file in {path.toString()}")
+    return table_path(data_dir, name), "*.parquet"
+
+
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, validate: bool = True
+    spark: SparkSession, data_dir: str, name: str, validate: bool = True, exact: bool = False
 ) -> DataFrame:
-    """Read one raw table with its declared schema."""
+    """Read one raw table with its declared schema.
+
+    Further columns are left out, or rejected if ``exact``.
+    """
     declared = RAW_SCHEMAS[name]
     path = table_path(data_dir, name)
     if validate:
         # Only the Parquet footer is read here, not the data.
-        problems = schema_problems(spark.read.parquet(path).schema, declared)
+        problems = schema_problems(spark.read.parquet(path).schema, declared, exact)
         if problems:
             raise SchemaMismatch(f"{name}: " + "; ".join(problems))
     df = spark.read.schema(declared).parquet(path)
