@@ -83,9 +83,9 @@ def test_weighted_sample_ignores_partitioning(spark):
 def test_weighted_sample_on_demand_scores(spark):
     data_dir = sf_dir("sf0.01")
     scores = jobs.demand_score(spark, data_dir)
-    draws = jobs.weighted_sample(spark, data_dir)
-    n = draws.count()
-    assert n == spark.read.parquet(f"{data_dir}/visits.parquet").count()
+    n = 20_000
+    draws = jobs.weighted_sample(spark, data_dir, n)
+    assert draws.count() == n
     total = scores.agg(F.sum("demand_score")).first()[0]
     for key in [["city", "landmark_id"], [F.month("date").alias("m")]]:
         share = scores.groupBy(*key).agg((F.sum("demand_score") / total).alias("p"))
