@@ -26,14 +26,16 @@ LEAST_WORDS = 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _ranked(suffixes: DataFrame, *key: str) -> DataFrame:
-    """Suffixes that share ``key`` with another, with their ``rank`` by it and the ``first`` of their copies.
+def _shared(suffixes: DataFrame) -> DataFrame:
+    """Suffixes whose key ``a, b`` others have too: ``doc_id, line, words, rank, first``.
 
-    Copies are counted before the shuffle, and only distinct keys are sorted.
+    ``rank`` is the key's place in the sorted array, ``first`` the earliest of
+    its copies. Copies are counted before the shuffle, and only distinct keys are
+    sorted. Keys are unique there, so a task that runs again gives the same ranks.
     """
-    shared = suffixes.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "line")).alias("first"))
-    order = shared.where("copies > 1").sort(*key).select(*key, "first", F.monotonically_increasing_id().alias("rank"))
-    return suffixes.join(cut_lineage(order), [*key])
+    keys = suffixes.groupBy("a", "b").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "line")).alias("first"))
+    order = keys.where("copies > 1").sort("a", "b").select("a", "b", "first", F.monotonically_increasing_id().alias("rank"))
+    return cut_lineage(suffixes.join(order, ["a", "b"]).select("doc_id", "line", "words", "rank", "first"))
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -46,14 +48,13 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     worded = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD))
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(worded).alias("line", "text"))
     suffixes = lines.select("doc_id", "line", F.regexp_count("text", F.lit(WORD)).alias("words"), F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b"))
-    level, length, runs = cut_lineage(_ranked(suffixes, "a", "b").select("doc_id", "line", "words", "rank", "first")), 1, []
+    level, length, runs = _shared(cut_lineage(suffixes)), 1, []
     while not level.isEmpty():
         later = (F.struct("doc_id", "line") != F.col("first")) & (F.col("words") >= least_words)
         runs.append(level.where(later).select("doc_id", "line", F.lit(length).alias("lines")))
         after = level.select("doc_id", (F.col("line") - length).alias("line"), F.col("words").alias("more"), F.col("rank").alias("b"))
         doubled = level.withColumnRenamed("rank", "a").drop("first").join(after, ["doc_id", "line"])
-        doubled = doubled.select("doc_id", "line", (F.col("words") + F.col("more")).alias("words"), "a", "b")
-        level = cut_lineage(_ranked(doubled, "a", "b").select("doc_id", "line", "words", "rank", "first"))
+        level = _shared(doubled.select("doc_id", "line", (F.col("words") + F.col("more")).alias("words"), "a", "b"))
         length *= 2
     return reduce(DataFrame.unionByName, runs) if runs else docs.select("doc_id", F.lit(0).alias("line"), F.lit(0).alias("lines")).limit(0)
 
