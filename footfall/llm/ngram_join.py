@@ -39,8 +39,11 @@ COUNTER_BITS = 22
 PARTS = 16
 #: Orders besides the first, each with its own seed.
 OTHER_ORDERS = (0x51ED2701, 0xA3B19535)
+OTHERS = [f"other{k}" for k in range(len(OTHER_ORDERS))]
 #: Leading nodes of a large group: as many different ones over all the tokens that it shares.
 LEADERS = 8
+#: Tokens just before a shared one that tell whether two nodes have met already.
+BEFORE = 8
 #: Columns of 64 bits that hold a set's bitmap.
 BITS = [f"bits{k}" for k in range(8)]
 
@@ -94,20 +97,23 @@ def _prefix_size(n: int, threshold_pct: int) -> int:
 
 
 def shingle_sets(docs: DataFrame, common: Broadcast, threshold_pct: int, shingle_words: int) -> DataFrame:
-    """Per document its set's size, digest and first tokens: ``doc_id, n_shingles, set_key, tokens``."""
+    """Per document its set's size, digest, first tokens and bitmap: ``doc_id, n_shingles, set_key, tokens, bits0`` to ``bits7``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text, shingle_words) for text in _texts(batch)]
             keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             firsts = [_prefix(s, common.value, 0, _prefix_size(len(s), threshold_pct)).view(np.int64) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(map(len, sets), pa.int64()), "set_key": pa.array(keys, pa.binary()), "tokens": pa.array(firsts, pa.list_(pa.int64()))})
+            odd = [np.bincount((s & np.uint64(64 * len(BITS) - 1)).astype(np.int64), minlength=64 * len(BITS)) & 1 for s in sets]
+            bitmaps = np.packbits(np.array(odd, np.uint8).reshape(-1, 64 * len(BITS)), axis=1).view(np.int64)
+            columns = {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(map(len, sets), pa.int64()), "set_key": pa.array(keys, pa.binary()), "tokens": pa.array(firsts, pa.list_(pa.int64()))}
+            yield pa.RecordBatch.from_pydict(columns | dict(zip(BITS, map(pa.array, bitmaps.T.copy()), strict=True)))
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, tokens array<long>")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, tokens array<long>" + "".join(f", {c} long" for c in BITS))
 
 
-def set_profiles(texts: DataFrame, common: Broadcast, threshold_pct: int, shingle_words: int) -> DataFrame:
-    """What rules out pairs before their texts are compared: ``node, n``, first tokens under the other orders, bitmap.
+def other_prefixes(texts: DataFrame, common: Broadcast, threshold_pct: int, shingle_words: int) -> DataFrame:
+    """Each set's first tokens under the other orders: ``id, other0, other1``.
 
     These tokens are cut to 32 bits: two that fall together can only add a
     candidate, never lose one.
@@ -115,21 +121,14 @@ def set_profiles(texts: DataFrame, common: Broadcast, threshold_pct: int, shingl
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, others, bitmaps = [], [[] for _ in OTHER_ORDERS], []
+            others: list[list] = [[] for _ in OTHERS]
             for text in _texts(batch):
                 tokens = shingle_set(text, shingle_words)
-                sizes.append(len(tokens))
-                odd = np.bincount((tokens & np.uint64(64 * len(BITS) - 1)).astype(np.int64), minlength=64 * len(BITS)) & 1
-                bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 for seed, prefixes in zip(OTHER_ORDERS, others, strict=True):
                     prefixes.append(_prefix(tokens, common.value, seed, _prefix_size(len(tokens), threshold_pct)).astype(np.uint32).view(np.int32))
-            columns = {"node": batch.column("id"), "n": pa.array(sizes, pa.int64())}
-            columns |= {f"other{k}": pa.array(prefixes, pa.list_(pa.int32())) for k, prefixes in enumerate(others)}
-            columns |= dict(zip(BITS, map(pa.array, np.array(bitmaps, np.int64).reshape(-1, len(BITS)).T.copy()), strict=True))
-            yield pa.RecordBatch.from_pydict(columns)
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id")} | {c: pa.array(p, pa.list_(pa.int32())) for c, p in zip(OTHERS, others, strict=True)})
 
-    schema = "node long, n long" + "".join(f", other{k} array<int>" for k in range(len(OTHER_ORDERS))) + "".join(f", {c} long" for c in BITS)
-    return texts.mapInArrow(describe, schema)
+    return texts.mapInArrow(describe, "id long" + "".join(f", {c} array<int>" for c in OTHERS))
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -193,43 +192,52 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     common = docs.sparkSession.sparkContext.broadcast(frequencies)
     sets = cut_lineage(shingle_sets(docs, common, threshold_pct, shingle_words))
     classes = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    others = [f"other{k}" for k in range(len(OTHER_ORDERS))]
-    nodes = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id").withColumnRenamed("doc_id", "node")
+    nodes = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), "tokens")
 
     together = Window.partitionBy("token")
     lead = F.min(F.struct(F.xxhash64("node", F.pmod("token", F.lit(LEADERS))).alias("draw"), "node")).over(together)
     posted = nodes.select("node", F.explode("tokens").alias("token"))
     posted = posted.withColumn("lead", lead).withColumn("sharers", F.count("*").over(together)).where("sharers > 1")
     posted = cut_lineage(posted.select("token", "node", "sharers", F.col("lead.node").alias("lead")))
-    # texts are shuffled once: those of documents that share a rare token with another
-    texts = cut_lineage(texts_of(docs, cut_lineage(posted.select(F.col("node").alias("id")).distinct())))
-    profiles = cut_lineage(set_profiles(texts, common, threshold_pct, shingle_words))
 
-    def of(side: str, *columns: str) -> DataFrame:
-        return profiles.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns))
+    def of(side: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_n"), *(F.col(c).alias(f"{side}_{c}") for c in BITS))
 
     differing = " + ".join(f"bit_count(x_{c} ^ y_{c})" for c in BITS)
     may_link = f"100 * least(x_n, y_n) >= {threshold_pct} * greatest(x_n, y_n) and {100 + threshold_pct} * ({differing}) <= {100 - threshold_pct} * (x_n + y_n)"
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Of pairs that share a token under the first order, those that do so under every other."""
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        pairs = pairs.join(of("a", *others), "a").join(of("b", *others), "b")
-        return pairs.where(" and ".join(f"arrays_overlap(a_{c}, b_{c})" for c in others)).select("a", "b")
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Of pairs that share a token under the first order, those that do so under every other and are similar enough.
+
+        Only their texts are fetched.
+        """
+        texts = cut_lineage(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+        prefixes = cut_lineage(other_prefixes(texts, common, threshold_pct, shingle_words))
+        for side in ("a", "b"):
+            pairs = pairs.join(prefixes.select(F.col("id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in OTHERS)), side)
+        sharing = pairs.where(" and ".join(f"arrays_overlap(a_{c}, b_{c})" for c in OTHERS)).select("a", "b")
+        return cut_lineage(similar_pairs(sharing, texts, threshold_pct, shingle_words))
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
     led = posted.where("node != lead").select(F.col("node").alias("x"), F.col("lead").alias("y")).distinct()
-    first = cut_lineage(candidates(led.join(of("x", "n", *BITS), "x").join(of("y", "n", *BITS), "y").where(may_link)))
-    links = cut_lineage(similar_pairs(first, texts, threshold_pct, shingle_words))
+    first = cut_lineage(ordered(led.join(of("x"), "x").join(of("y"), "y").where(may_link)))
+    links = linked(first)
     found = connected_components(links)
 
     # two nodes that share a token have been compared already, as one of them led
     placed = posted.where("sharers > 2").join(found, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.withColumn("least", F.min("component").over(together)).withColumn("most", F.max("component").over(together)).where("least < most")
-    apart = cut_lineage(apart.select("token", F.col("node").alias("x"), "component").join(of("x", "n", *BITS), "x"))
-    other = apart.select("token", F.col("x").alias("y"), F.col("component").alias("other"), *(F.col(f"x_{c}").alias(f"y_{c}") for c in ["n", *BITS]))
-    crossing = apart.alias("l").join(other.alias("r"), F.expr(f"l.token = r.token and component < other and {may_link}"))
-    second = cut_lineage(candidates(crossing).join(first, ["a", "b"], "left_anti"))
-    links = links.unionByName(similar_pairs(second, texts, threshold_pct, shingle_words))
+    # a pair meets at its first shared token and, at most, at those that follow a gap of BEFORE others
+    before = F.collect_list("token").over(Window.partitionBy("x").orderBy("token").rowsBetween(-BEFORE, -1))
+    apart = apart.select("token", F.col("node").alias("x"), "component").join(of("x"), "x").withColumn("x_before", before)
+    apart = cut_lineage(apart)
+    other = apart.select("token", F.col("x").alias("y"), F.col("component").alias("other"), *(F.col(f"x_{c}").alias(f"y_{c}") for c in ["n", *BITS, "before"]))
+    once = "not arrays_overlap(x_before, y_before)"
+    crossing = apart.alias("l").join(other.alias("r"), F.expr(f"l.token = r.token and component < other and {may_link} and {once}"))
+    second = cut_lineage(ordered(crossing).join(first, ["a", "b"], "left_anti"))
+    links = links.unionByName(linked(second))
     found = connected_components(links)
 
     named = classes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
