@@ -6,7 +6,7 @@ DataFrame and the checks are unioned, so no data passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,11 +114,12 @@ FROM daily GROUP BY city
 def referral_share(visits: DataFrame) -> DataFrame:
     """Share of each non-null referral source, rounded half-even to 3 places."""
     known = visits.filter(F.col("referral_source").isNotNull())
-    total = known.count()
     counts = known.groupBy("referral_source").agg(F.count(F.lit(1)).alias("n"))
+    # the total comes from one row per source, so visits are read once
+    total = F.sum("n").over(Window.partitionBy())
     return counts.select(
         "referral_source",
-        F.bround(F.try_divide(F.col("n").cast("double"), F.lit(total)), 3).alias("proportion"),
+        F.bround(F.col("n").cast("double") / total, 3).alias("proportion"),
     ).orderBy(F.col("proportion").desc(), "referral_source")
 
 
