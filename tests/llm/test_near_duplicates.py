@@ -77,3 +77,32 @@ def test_only_the_first_copy_of_a_run_stays(spark):
     assert found[2] == ("", 1, 1)
     assert found[3] == ("\n".join([short[0], "other", "", "last"]), 5, 2)
     assert found[4] == (None, 0, 0) and found[5] == ("", 0, 0) and found[6] == (texts[6], 2, 0)
+
+
+def lines_in_repeated_runs(texts, least):
+    """Per text the numbers of its lines in runs of enough words that occur earlier, by trying every run."""
+    seen, found = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if run in seen and len(" ".join(run).split()) >= least:
+                    gone |= set(range(start, end))
+                seen.add(run)
+        found.append(gone)
+    return found
+
+
+def test_repeated_runs_of_any_length_are_deleted_whole(spark):
+    def run(*lengths):
+        return [" ".join(words(n, 50 * n + k)) for k, n in enumerate(lengths)]
+
+    runs = [run(8, 8, 8), run(4, 4, 4, 4, 4, 4, 4), run(60, 5, 12), run(9, 9), run(3, 30, 3)]
+    texts = ["\n".join(lines) for lines in runs] + ["\n".join([f"before {k}", *lines, f"after {k}"]) for k, lines in enumerate(runs)]
+    rng, pool = random.Random(3), run(*[2, 3, 5, 7, 11, 13])
+    texts += ["\n".join(rng.choices(pool, k=rng.randint(1, 12))) for _ in range(60)]
+    expected = lines_in_repeated_runs(texts, 20)
+    assert [len(gone) for gone in expected[5:10]] == [3, 7, 3, 0, 3]
+    found = {r.doc_id: r.text for r in delete_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {k: "\n".join(line for n, line in enumerate(text.split("\n")) if n not in expected[k]) for k, text in enumerate(texts)}
