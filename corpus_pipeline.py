@@ -3,6 +3,11 @@
 Every stage takes the session, the documents that the stage before kept, and the
 data folder, and returns documents with the same columns; the last one returns
 token ids. ``run`` applies all of them, with each result stored in between.
+
+Ids may be null or repeated, as they are in a mix that copies documents. Such
+rows are documents of their own in every stage: none is lost or multiplied by
+the id it lacks or shares. Only rows with the same id and the same text are one
+document to the stage that deletes repeated lines, which leaves both alike.
 """
 
 from __future__ import annotations
@@ -14,37 +19,54 @@ from pyspark.sql import functions as F
 
 from footfall.llm import bpe, language, line_dedup, mixing, ngram_join
 from footfall.llm.tables import read_corpus_table
-from footfall.session import store_root
+from footfall.session import cut_lineage, store_root
 
 #: Bits per byte beyond which a text isn't in any of the languages; written text takes under 3, random bytes about 8.
 MOST_BITS = 6.0
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number ``row``: their id, or their place by id, null last, if an id is null or repeated."""
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    placed = docs.sort(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    # stored, so that a row has the same number wherever it is read
+    return cut_lineage(placed.withColumn("row", F.monotonically_increasing_id()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without a letter and those that no language's model compresses."""
-    found = language.identify(docs, language.train(docs))
+    others = [c for c in docs.columns if c != "doc_id"]
+    found = language.identify(docs, language.train(docs), keep=others)
     known = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("bits_per_byte") <= MOST_BITS))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return known.select(docs.columns)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes later copies of repeated runs of lines out of the texts; drops documents of which nothing is left."""
-    cleaned = line_dedup.delete_repeated_lines(docs).where("n_deleted < n_lines or n_deleted = 0")
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    joined = docs.select(*others).join(cleaned.select("doc_id", "text"), "doc_id")
-    return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cleaned = line_dedup.delete_repeated_lines(docs, keep=others).where("n_deleted < n_lines or n_deleted = 0")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = ngram_join.near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keeps the document with the smallest id of each near-duplicate group.
+
+    Equal rows are near duplicates too, so one of them stays.
+    """
+    rows = numbered(docs)
+    groups = ngram_join.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that sources come near their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    rows = numbered(docs)
+    mixed = mixing.mix_sources(rows.select(F.col("row").alias("doc_id"), "text", "source"))
+    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("row"), "copies")
+    repeated = rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
 
 

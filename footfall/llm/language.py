@@ -11,12 +11,13 @@ a sum of table entries. The language with the shortest code wins.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from footfall.llm.tables import read_corpus_table
 
@@ -111,10 +112,12 @@ def has_letter(text: bytes) -> bool:
     return bool(ASCII_LETTER.search(text)) or any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
-def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
+def identify(docs: DataFrame, trees: ContextTrees | None, keep: Sequence[str] = ()) -> DataFrame:
     """The language of every text: ``doc_id, lang_pred, score, bits_per_byte``.
 
-    ``docs`` has ``doc_id`` and ``text``; only the text counts. ``score`` is the
+    ``docs`` has ``doc_id`` and ``text``; only the text counts. Of its columns,
+    those in ``keep`` are returned too. Every row comes back once, whether its
+    id is null, repeated or neither. ``score`` is the
     language's probability given equal chances beforehand. Texts that are null,
     empty or without a letter, and all texts if nothing could be learned, are
     ``und`` with score 0. Ties go to the first language by name.
@@ -132,9 +135,12 @@ def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
         for batch in batches:
             rows = [predict(text) for text in batch.column("text").cast(pa.binary()).to_pylist()]
             columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate((pa.string(), pa.float64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "lang_pred", "score", "bits_per_byte"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in returned), *columns], [*returned, "lang_pred", "score", "bits_per_byte"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double, bits_per_byte double")
+    returned = ["doc_id", *keep]
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select("doc_id", *dict.fromkeys(["text", *keep]))
+    schema = StructType([docs.schema[name] for name in returned]).add("lang_pred", StringType()).add("score", DoubleType()).add("bits_per_byte", DoubleType())
+    return docs.mapInArrow(run, schema)
 
 
 def held_out() -> Column:
