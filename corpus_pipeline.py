@@ -53,10 +53,10 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group.
 
-    Equal rows are near duplicates too, so one of them stays.
+    Near duplicates share at least 80 percent of their runs of five words. Equal rows are near duplicates too, so one of them stays.
     """
     rows = numbered(docs)
-    groups = ngram_join.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = ngram_join.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"), threshold_pct=80, shingle_words=5)
     kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("row"))
     return rows.join(kept, "row", "left_semi").select(docs.columns)
 

@@ -34,3 +34,11 @@ def test_rows_without_an_id_come_last(spark):
     docs = table(spark, [(None, text), (5, text), (3, text)])
     assert ids_and_texts(corpus_pipeline.delete_repeated_lines(spark, docs, "")) == [(3, text)]
     assert ids_and_texts(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")) == [(3, text)]
+
+
+def test_near_duplicates_share_four_fifths_of_their_runs_of_five_words(spark):
+    text = words(104, 11, "abcdefghijklmnopqrstuvwxyz")
+    # 100 runs of five words in common, of 120 and of 130 altogether
+    near, far = (" ".join(text + words(more, 12 + more, "0123456789")) for more in (20, 30))
+    docs = table(spark, [(1, " ".join(text)), (2, near), (3, far)])
+    assert ids_and_texts(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")) == [(1, " ".join(text)), (3, far)]
