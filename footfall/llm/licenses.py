@@ -1,8 +1,10 @@
 """License scans: ordered signature rules with a keyword prefilter.
 
 Each known license has a name pattern and keywords; a rule is one of these in
-one of the phrasings in which licenses are declared. Only rules whose keywords
-occur in a text are tried on it. Overlapping finds are settled in rule order: a
+one of the phrasings in which licenses are declared. Other rules know license
+texts by their wording, which needn't name the license, and SPDX identifiers
+are looked up. Any white space may stand between words. Only rules whose
+keywords occur in a text are tried on it. Overlapping finds are settled in rule order: a
 find inside the span of one with a higher priority, or of a longer one with the
 same priority, is dropped.
 """
@@ -20,41 +22,41 @@ from pyspark.sql import functions as F
 
 from footfall.llm.tables import read_corpus_table
 
-#: Label, pattern of the license's name, keyword that any mention holds. All in lower case.
+#: Label, pattern of the license's name, keywords of which any mention holds one. All in lower case, with single spaces.
 LICENSES = [
     ("0bsd", r"(?:zero[- ]clause bsd|0bsd)", "bsd"),
-    ("afl", r"academic free licen[cs]e", "academic"),
-    ("agpl", r"(?:gnu )?(?:affero general public licen[cs]e|agpl)", "a"),
+    ("afl", r"academic free licen[cs]e", "academic free"),
+    ("agpl", r"(?:gnu )?(?:affero general public licen[cs]e|agpl)", "affero|agpl"),
     ("apache", r"apache(?: software)? licen[cs]e", "apache"),
-    ("artistic", r"(?:perl )?artistic licen[cs]e", "artistic"),
-    ("boost", r"boost software licen[cs]e", "boost"),
+    ("artistic", r"(?:perl )?artistic licen[cs]e", "artistic licen"),
+    ("boost", r"boost software licen[cs]e", "boost software"),
     ("bsd", r"(?:(?:modified|simplified|revised|new|[234][- ]clause) )?bsd(?:[- ][234][- ]clause)?(?: licen[cs]e)?", "bsd"),
-    ("cc-by", r"(?:creative commons attribution|cc[- ]by)(?! ?-?(?:nc|nd|sa|non|no|share))", "c"),
-    ("cc-by-nc", r"(?:creative commons attribution[- ]non-?commercial|cc[- ]by[- ]nc)(?![- ](?:nd|sa|no|share))", "c"),
-    ("cc-by-nc-nd", r"(?:creative commons attribution[- ]non-?commercial[- ]no ?deriv\w*|cc[- ]by[- ]nc[- ]nd)", "c"),
-    ("cc-by-nc-sa", r"(?:creative commons attribution[- ]non-?commercial[- ]share ?-?alike|cc[- ]by[- ]nc[- ]sa)", "c"),
-    ("cc-by-nd", r"(?:creative commons attribution[- ]no ?deriv\w*|cc[- ]by[- ]nd)", "c"),
-    ("cc-by-sa", r"(?:creative commons attribution[- ]share ?-?alike|cc[- ]by[- ]sa)", "c"),
-    ("cc0", r"(?:cc0|creative commons zero)", "c"),
-    ("cddl", r"(?:common development and distribution licen[cs]e|cddl)", "d"),
+    ("cc-by", r"(?:creative commons attribution|cc[- ]by)(?! ?-?(?:nc|nd|sa|non|no|share))", "creative commons|cc by|cc-by"),
+    ("cc-by-nc", r"(?:creative commons attribution[- ]non-?commercial|cc[- ]by[- ]nc)(?![- ](?:nd|sa|no|share))", "creative commons|cc by|cc-by"),
+    ("cc-by-nc-nd", r"(?:creative commons attribution[- ]non-?commercial[- ]no ?deriv\w*|cc[- ]by[- ]nc[- ]nd)", "creative commons|cc by|cc-by"),
+    ("cc-by-nc-sa", r"(?:creative commons attribution[- ]non-?commercial[- ]share ?-?alike|cc[- ]by[- ]nc[- ]sa)", "creative commons|cc by|cc-by"),
+    ("cc-by-nd", r"(?:creative commons attribution[- ]no ?deriv\w*|cc[- ]by[- ]nd)", "creative commons|cc by|cc-by"),
+    ("cc-by-sa", r"(?:creative commons attribution[- ]share ?-?alike|cc[- ]by[- ]sa)", "creative commons|cc by|cc-by"),
+    ("cc0", r"(?:cc0|creative commons zero)", "cc0|creative commons"),
+    ("cddl", r"(?:common development and distribution licen[cs]e|cddl)", "cddl|common development"),
     ("cecill", r"cecill(?: free software licen[cs]e)?", "cecill"),
-    ("epl", r"(?:eclipse public licen[cs]e|epl)", "epl|eclipse"),
-    ("eupl", r"(?:european union public licen[cs]e|eupl)", "eu"),
-    ("gfdl", r"(?:gnu free documentation licen[cs]e|gfdl)", "gnu|gfdl"),
+    ("epl", r"(?:eclipse public licen[cs]e|epl)", "epl|eclipse public"),
+    ("eupl", r"(?:european union public licen[cs]e|eupl)", "eupl|european union"),
+    ("gfdl", r"(?:gnu free documentation licen[cs]e|gfdl)", "gfdl|gnu free"),
     ("gpl", r"(?<!lesser )(?<!affero )(?<!library )(?:(?:gnu )?general public licen[cs]e|(?:gnu )?gpl)", "gpl|general public"),
-    ("isc", r"isc licen[cs]e", "isc"),
+    ("isc", r"isc licen[cs]e", "isc licen"),
     ("lgpl", r"(?:(?:gnu )?(?:lesser|library) general public licen[cs]e|lgpl)", "lgpl|general public"),
-    ("mit", r"mit licen[cs]e", "mit"),
-    ("mpl", r"(?:mozilla public licen[cs]e|mpl)", "mpl|mozilla"),
-    ("ms-pl", r"(?:microsoft public licen[cs]e|ms-pl)", "ms-pl|microsoft"),
-    ("odbl", r"(?:open database licen[cs]e|odbl)", "odbl|database"),
-    ("ofl", r"(?:sil )?open font licen[cs]e", "font"),
-    ("openssl", r"openssl licen[cs]e", "openssl"),
-    ("postgresql", r"postgresql licen[cs]e", "postgresql"),
-    ("psf", r"(?:python software foundation|psf) licen[cs]e", "python|psf"),
+    ("mit", r"mit licen[cs]e", "mit licen"),
+    ("mpl", r"(?:mozilla public licen[cs]e|mpl)", "mpl|mozilla public"),
+    ("ms-pl", r"(?:microsoft public licen[cs]e|ms-pl)", "ms-pl|microsoft public"),
+    ("odbl", r"(?:open database licen[cs]e|odbl)", "odbl|open database"),
+    ("ofl", r"(?:sil )?open font licen[cs]e", "open font"),
+    ("openssl", r"openssl licen[cs]e", "openssl licen"),
+    ("postgresql", r"postgresql licen[cs]e", "postgresql licen"),
+    ("psf", r"(?:python software foundation|psf) licen[cs]e", "python software|psf licen"),
     ("unlicense", r"(?:the )?unlicense", "unlicense"),
-    ("wtfpl", r"(?:do what the fuck you want to public licen[cs]e|wtfpl)", "public|wtfpl"),
-    ("zlib", r"zlib licen[cs]e", "zlib"),
+    ("wtfpl", r"(?:do what the fuck you want to public licen[cs]e|wtfpl)", "wtfpl|what the fuck"),
+    ("zlib", r"zlib licen[cs]e", "zlib licen"),
 ]
 
 #: Priority order: kind, pattern around a name, certainty of the find, keyword.
@@ -68,6 +70,61 @@ PHRASINGS = [
     ("file", r"see (?:the )?(?:file )?(?:licen[cs]e|copying)[^.\n]{{0,40}} {name}", 0.8, "see"),
     ("mention", r"{name}", 0.6, ""),
 ]
+
+#: Wording that only one license's text has, or one family's: label, pattern, keyword.
+TEXTS = [
+    ("0bsd", r"permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted\.", "with or without fee"),
+    ("apache", r"grants to you a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable (?:copyright|\(except as stated in this section\) patent) license", "no-charge"),
+    ("artistic", r"the intent of this document is to state the conditions under which a package may be copied", "the intent of this document"),
+    ("boost", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software", "person or organization obtaining"),
+    ("bsd", r"redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution and use"),
+    ("bsd", r"redistributions of source code must retain the above copyright notice", "redistributions of source"),
+    ("bsd", r"redistributions in binary form must reproduce the above copyright notice", "redistributions in binary"),
+    ("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided that", "with or without fee"),
+    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "obtaining a copy of this software"),
+    ("mit", r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", "this permission notice"),
+    ("ofl", r"permission is hereby granted, free of charge, to any person obtaining a copy of the font software", "copy of the font software"),
+    ("postgresql", r"permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted", "without a written agreement"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered software"),
+    ("wtfpl", r"you just do what the fuck you want to", "what the fuck"),
+    ("zlib", r"in no event will the authors be held liable for any damages arising from the use of this software", "will the authors be held liable"),
+]
+
+#: SPDX identifiers of each label, in lower case.
+IDENTIFIERS = {
+    "0bsd": "0bsd",
+    "afl": "afl-1.1 afl-1.2 afl-2.0 afl-2.1 afl-3.0",
+    "agpl": "agpl-1.0 agpl-1.0-only agpl-1.0-or-later agpl-3.0 agpl-3.0-only agpl-3.0-or-later",
+    "apache": "apache-1.0 apache-1.1 apache-2.0",
+    "artistic": "artistic-1.0 artistic-1.0-cl8 artistic-1.0-perl artistic-2.0",
+    "boost": "bsl-1.0",
+    "bsd": "bsd-1-clause bsd-2-clause bsd-2-clause-patent bsd-2-clause-views bsd-3-clause bsd-3-clause-clear bsd-3-clause-lbnl bsd-4-clause bsd-4-clause-uc",
+    **{f"cc-by{kind}": " ".join(f"cc-by{kind}-{version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")) for kind in ("", "-nc", "-nc-nd", "-nc-sa", "-nd", "-sa")},
+    "cc0": "cc0-1.0",
+    "cddl": "cddl-1.0 cddl-1.1",
+    "cecill": "cecill-1.0 cecill-1.1 cecill-2.0 cecill-2.1 cecill-b cecill-c",
+    "epl": "epl-1.0 epl-2.0",
+    "eupl": "eupl-1.0 eupl-1.1 eupl-1.2",
+    "gfdl": " ".join(f"gfdl-{version}{kind}" for version in ("1.1", "1.2", "1.3") for kind in ("", "-only", "-or-later")),
+    "gpl": " ".join(f"gpl-{version}{kind}" for version in ("1.0", "2.0", "3.0") for kind in ("", "-only", "-or-later")),
+    "isc": "isc",
+    "lgpl": " ".join(f"lgpl-{version}{kind}" for version in ("2.0", "2.1", "3.0") for kind in ("", "-only", "-or-later")),
+    "mit": "mit mit-0",
+    "mpl": "mpl-1.0 mpl-1.1 mpl-2.0 mpl-2.0-no-copyleft-exception",
+    "ms-pl": "ms-pl",
+    "odbl": "odbl-1.0",
+    "ofl": "ofl-1.0 ofl-1.1",
+    "openssl": "openssl",
+    "postgresql": "postgresql",
+    "psf": "psf-2.0 python-2.0",
+    "unlicense": "unlicense",
+    "wtfpl": "wtfpl",
+    "zlib": "zlib",
+}
+LABELS = {identifier: label for label, identifiers in IDENTIFIERS.items() for identifier in identifiers.split()}
+#: A tag with its license expression, such as ``(mit or apache-2.0)``, and an identifier in it.
+TAG = re.compile(r"spdx-license-identifier:([^\n]*)")
+IDENTIFIER = re.compile(r"[a-z0-9][a-z0-9.-]*")
 VERSION = r"(?:,?\s*(?:version|v\.?)?\s*\d+(?:\.\d+)*)?"
 
 #: Phrases that always give their label, as runs of words.
@@ -89,11 +146,17 @@ class Rule:
         return all(any(word in text for word in group) for group in self.keywords)
 
 
+def _spaced(pattern: str) -> str:
+    """The pattern with any white space where it has a space; look-behinds have a fixed width and take one character."""
+    pattern = re.sub(r"(\(\?<!\w+) \)", r"\1\\s)", pattern)
+    return pattern.replace("[- ]", r"(?:-|\s+)").replace(" ?", r"\s*").replace(" ", r"\s+")
+
+
 @functools.cache
 def rules() -> list[Rule]:
-    """Every license in every phrasing, the surest phrasing first."""
-    return [
-        Rule(priority, label, certainty, (tuple(keyword.split("|")), (gate,)), rf"(?<!\w){phrasing.format(name=name)}(?!\w){VERSION}")
+    """The wording of license texts, then every license in every phrasing, the surest phrasing first."""
+    return [Rule(0, label, 1.0, ((keyword,),), rf"(?<!\w){_spaced(pattern)}") for label, pattern, keyword in TEXTS] + [
+        Rule(priority, label, certainty, (tuple(keyword.split("|")), (gate,)), rf"(?<!\w){_spaced(phrasing.format(name=name))}(?!\w){VERSION}")
         for priority, (_, phrasing, certainty, gate) in enumerate(PHRASINGS)
         for label, name, keyword in LICENSES
     ]
@@ -113,20 +176,34 @@ def _compiled(pattern: str) -> re.Pattern:
     return re.compile(pattern)
 
 
-#: What any license text mentions; nothing else is looked at.
-GATE = re.compile(r"licen[cs]e|spdx|gpl|creative commons|cc[- ]by|cc0|bsd|mpl|epl|cddl|cecill|gfdl|eupl|odbl|ms-pl")
+@functools.cache
+def keywords() -> list[str]:
+    """Words of which a text has one if any rule applies to it."""
+    return sorted({"spdx"} | {word for rule in rules() for word in rule.keywords[0]})
+
+
+def identifiers(text: str) -> Iterator[Find]:
+    """Known identifiers in SPDX tags; the first of a tag takes in the tag itself."""
+    for tag in TAG.finditer(text):
+        start = tag.start()
+        for match in IDENTIFIER.finditer(text, *tag.span(1)):
+            if match[0] in LABELS:
+                yield Find(start if start >= 0 else match.start(), match.end(), LABELS[match[0]], 0, 1.0)
+            start = -1
 
 
 def scan(text: str) -> list[Find]:
     """License finds in a lower-cased text, by position, none inside one that goes before it."""
-    if not GATE.search(text):
+    plain = " ".join(text.split())
+    if not any(word in plain for word in keywords()):
         return []
     found = [
         Find(*match.span(), rule.label, rule.priority, rule.certainty)
         for rule in rules()
-        if rule.applies(text)
+        if rule.applies(plain)
         for match in _compiled(rule.pattern).finditer(text)
     ]
+    found += identifiers(text)
     kept: list[Find] = []
     for find in sorted(found, key=lambda f: (f.priority, f.start - f.end, f.start, f.label)):
         if not any(k.start <= find.start and find.end <= k.end for k in kept):

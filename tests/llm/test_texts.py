@@ -96,6 +96,20 @@ def test_contained_finds_are_dropped():
     assert [(f.label, f.priority) for f in finds] == [("apache", 1), ("mit", len(licenses.PHRASINGS) - 1)]
 
 
+def test_licenses_without_their_name_in_one_line():
+    texts = {
+        "redistribution and use in source and binary forms, with or\n  without modification, are permitted provided that": {"bsd"},
+        "permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": {"mit"},
+        "// spdx-license-identifier: mit": {"mit"},
+        "# spdx-license-identifier: (apache-2.0 or mit) and gpl-2.0-or-later\nisc": {"apache", "mit", "gpl"},
+        "the mozilla public\nlicense": {"mpl"},
+        "gnu lesser\n  general public\tlicense": {"lgpl"},
+        "terms: wtfpl": {"wtfpl"},
+        "a permission to use the forms, mit freude": set(),
+    }
+    assert {text: {f.label for f in licenses.scan(text)} for text in texts} == texts
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": "abcdef", "bb": "cdefgh", "cc": "éüabñ"}
     names = list(letters)
