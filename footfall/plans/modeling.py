@@ -14,7 +14,7 @@ from footfall.plans.evaluation import TEST_WEEKS, features_and_cutoff
 from footfall.plans.features import build_features, feature_store
 from footfall.schemas import CATEGORICAL_INPUTS, FEATURE_NAMES, LABEL, NUMERIC_INPUTS, WEEK_KEY
 from footfall.session import cut_lineage
-from footfall.sources.raw import read_table
+from footfall.sources.raw import read_table, table_path
 from footfall.sources.sinks import write_csv, write_json
 
 # Forest defaults: 400 trees, at least 2 rows per leaf, seed 42.
@@ -186,3 +186,35 @@ def evaluate_forecasts(
     write_csv(ev.metrics_by_landmark(holdout), out + "/metrics_by_landmark")
     write_csv(ev.top_series_actual_vs_pred(holdout), out + "/top_series")
     return comparison
+
+
+def latest_documents(documents: DataFrame) -> DataFrame:
+    """The latest stored metrics of every workspace: ``workspace`` and the columns of :data:`METRICS_SCHEMA`.
+
+    A workspace's last whole evaluation counts, with one row per model, else the
+    holdout metrics of its last whole training document, else it is
+    ``unavailable``. Text that breaks off is passed over; a model or number that
+    a whole document lacks is null. Of documents written at the same time, the
+    one with the largest ``document_id`` is the last.
+    """
+    doc = F.try_parse_json("content")
+
+    def errors(model: str, path: str):
+        numbers = (F.try_variant_get("doc", f"$.{path}.{name}", "double").alias(name) for name in ("mae", "rmse", "mape"))
+        return F.struct(F.lit(model).alias("model"), *numbers)
+
+    evaluated = F.col("kind") == "evaluation"
+    metrics = F.when(evaluated, F.array(*(errors(name, name) for name in ev.MODEL_NAMES.values())))
+    metrics = metrics.otherwise(F.array(errors("random_forest", "quick_test_metrics")))
+    cutoff = F.when(evaluated, F.try_variant_get("doc", "$.cutoff", "string")).otherwise(F.try_variant_get("doc", "$.split_cutoff", "string"))
+    whole = F.col("doc").isNotNull() & F.col("kind").isin("evaluation", "training")
+    found = F.struct(evaluated.alias("evaluated"), "written_at", "document_id", cutoff.try_cast("date").alias("cutoff"), metrics.alias("metrics"))
+    last = documents.withColumn("doc", doc).select("workspace", F.when(whole, found).alias("found")).groupBy("workspace").agg(F.max("found").alias("last"))
+    source = F.when(F.col("last").isNull(), "unavailable").when(F.col("last.evaluated"), "evaluation").otherwise("holdout")
+    rows = last.select("workspace", source.alias("source"), F.col("last.cutoff").alias("cutoff"), F.explode_outer("last.metrics").alias("m"))
+    return rows.select("workspace", "source", "cutoff", "m.model", "m.mae", "m.rmse", "m.mape")
+
+
+def workspace_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest metrics of every workspace in the stored metrics documents of a data folder."""
+    return latest_documents(spark.read.parquet(table_path(data_dir, "metrics_documents")))
