@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import gc
 import hashlib
 import os
 import re
@@ -164,13 +165,20 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 
     ``path`` names the rank file, present on every machine. ``docs`` has
     ``doc_id`` and ``text``; other columns are ignored. Null and empty texts
-    have no ids. Strings of special tokens in a text are ordinary text.
+    have no ids. Strings of special tokens in a text are ordinary text. A worker
+    process gives the tables' memory back after each partition, as it may go on
+    with other work.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            ids, counts = codec(path).encode([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(_offsets(counts), ids)})
+        try:
+            for batch in _parts(batches):
+                ids, counts = codec(path).encode([text or "" for text in batch.column("text").to_pylist()])
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(_offsets(counts), ids)})
+        finally:
+            codec.cache_clear()
+            gc.collect()
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
