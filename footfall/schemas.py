@@ -91,6 +91,31 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "forecast_requests": FORECAST_REQUESTS,
 }
 
+# The catalogue as one row per city and landmark.
+LANDMARK_META = T.StructType(
+    [
+        T.StructField("landmark_id", T.StringType()),
+        T.StructField("landmark_name", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("ticket_price", T.DoubleType()),
+        T.StructField("indoor_outdoor", T.StringType()),
+        T.StructField("avg_visit_time_min", T.IntegerType()),
+        T.StructField("popularity_base_score", T.DoubleType()),
+        T.StructField("demand_factor", T.DoubleType()),
+    ]
+)
+
+# Tables that can be delivered as delimited text.
+TEXT_SCHEMAS: dict[str, T.StructType] = {
+    "visits": VISITS,
+    "landmark_meta": LANDMARK_META,
+    "weather_daily": WEATHER_DAILY,
+    "city_events": CITY_EVENTS,
+    "holidays": HOLIDAYS,
+    "forecast_requests": FORECAST_REQUESTS,
+}
+
 # The weekly feature table: name and Spark type of each column, in order.
 FEATURE_COLUMNS: list[tuple[str, T.DataType]] = [
     ("city", T.StringType()),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.schemas import RAW_SCHEMAS
-from footfall.sources.sinks import CSV_NULL, CSV_TIMESTAMP_FORMAT
 
 
 class SchemaMismatch(ValueError):
@@ -110,25 +109,3 @@ def read_tables(
 ) -> dict[str, DataFrame]:
     names = names or list(RAW_SCHEMAS)
     return {name: read_table(spark, data_dir, name) for name in names}
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV export of raw table ``name`` with its declared schema.
-
-    Parsing is strict: a malformed value fails the read instead of turning
-    into NULL. Only flat tables can be exported as CSV.
-    """
-    declared = RAW_SCHEMAS[name]
-    if any(isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) for f in declared.fields):
-        raise ValueError(f"{name} has nested columns and has no CSV form")
-    df = (
-        spark.read.schema(declared)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .option("nullValue", CSV_NULL)
-        .csv(path)
-    )
-    if name == "weather_daily":
-        df = nan_to_null(df, ["temp_c", "precipitation_mm"])
-    return df

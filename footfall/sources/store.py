@@ -56,6 +56,15 @@ class TableStore:
         self.commit(name, version)
         return path
 
+    def write_all(self, tables: dict[str, DataFrame]) -> None:
+        """Write new versions of several tables, and commit them only once all are complete."""
+        versions = {}
+        for name, df in tables.items():
+            versions[name], path = self.new_version_path(name)
+            df.write.mode("errorifexists").parquet(path)
+        for name, version in versions.items():
+            self.commit(name, version)
+
     def current_path(self, name: str) -> str | None:
         try:
             log = self.spark.read.json(f"{self._table(name)}/_commits")

@@ -78,6 +78,10 @@ def assert_same(df, data_dir: str, sql: str, tol: float = 1e-6, ordered: bool =
     expected = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
     assert df.columns == sql_cols, (df.columns, sql_cols)
     got = rows_of_spark(df)
+    assert_same_rows(got, expected, tol, ordered)
+
+
+def assert_same_rows(got: list, expected: list, tol: float = 1e-6, ordered: bool = False):
     assert len(got) == len(expected), (len(got), len(expected))
     if not ordered:
         got = sorted(got, key=lambda r: _key(round_floats([r])[0]))

@@ -3,25 +3,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.sources.raw import SchemaMismatch, read_csv_table, read_table, schema_problems
-from footfall.sources.sinks import write_csv
+from footfall.sources.raw import SchemaMismatch, schema_problems
 from footfall.sources.store import TableStore
-from tests.conftest import sf_dir
-from tests.oracle import rows_of_spark
-
-
-@pytest.mark.parametrize("name", ["visits", "weather_daily", "city_events", "holidays", "forecast_requests"])
-def test_csv_round_trip_keeps_types_and_values(spark, name):
-    df = read_table(spark, sf_dir("odd"), name)
-    path = write_csv(df, tempfile.mkdtemp(prefix="footfall-csv-"))
-    back = read_csv_table(spark, path, name)
-    assert back.schema == df.schema
-    assert sorted(rows_of_spark(back), key=repr) == sorted(rows_of_spark(df), key=repr)
-
-
-def test_nested_table_has_no_csv_form(spark):
-    with pytest.raises(ValueError):
-        read_csv_table(spark, "/nonexistent", "city_catalog")
 
 
 def test_schema_problems_name_missing_and_wrong_columns(spark):
