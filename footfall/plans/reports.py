@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import cleaning, reports
+from footfall.operators import cleaning, reports, visitors
 from footfall.sources.raw import read_table
 
 
@@ -59,3 +59,13 @@ def flatten_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = cleaning.latest_weather(read_table(spark, data_dir, "weather_daily"))
     return cleaning.weather_flags(weather)
+
+
+def landmark_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landmarks of a city the same people visit, for "visitors also went to" suggestions."""
+    return visitors.landmark_affinity(deduplicated_visits(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visitors come back, by month and referral source of their first visit."""
+    return visitors.visitor_retention(deduplicated_visits(spark, data_dir))
