@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import evaluation as ev
-from footfall.operators import modeling, sarima
+from footfall.operators import importance, modeling, sarima
 from footfall.plans.evaluation import TEST_WEEKS, features_and_cutoff
-from footfall.plans.features import build_features, feature_store
+from footfall.plans.features import FEATURE_TABLE, build_features, feature_store
 from footfall.schemas import CATEGORICAL_INPUTS, FEATURE_NAMES, LABEL, NUMERIC_INPUTS, WEEK_KEY
 from footfall.session import cut_lineage
 from footfall.sources.raw import read_table, table_path
 from footfall.sources.sinks import write_csv, write_json
+from footfall.sources.store import TableStore
+
+FORECAST_TABLE = "next_week_forecasts"
 
 # Forest defaults: 400 trees, at least 2 rows per leaf, seed 42.
 FOREST_PARAMS = {"num_trees": 400, "min_rows_per_leaf": 2, "seed": 42}
@@ -33,16 +36,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.assembled(model, features)
 
 
-def train_holdout(
-    spark: SparkSession, data_dir: str, test_weeks: int = TEST_WEEKS, **forest_params
-) -> DataFrame:
-    """Fit the forest on rows before the cutoff, score the holdout, save model and metadata."""
+def fit_and_save(store: TableStore, features: DataFrame, cutoff: dt.date, test_weeks: int = TEST_WEEKS, **forest_params):
+    """Fit the forest on feature rows before the cutoff, score the others, and save model and metadata; returns both."""
     params = {**FOREST_PARAMS, **forest_params}
-    features, cutoff = features_and_cutoff(spark, data_dir, test_weeks)
-    train = ev.train_rows(features, cutoff)
-    test = ev.test_rows(features, cutoff)
-    model = modeling.fit_forest(train, **params)
-    errors = modeling.holdout_errors(modeling.predict(model, test)).first()
+    model = modeling.fit_forest(ev.train_rows(features, cutoff), **params)
+    errors = modeling.holdout_errors(modeling.predict(model, ev.test_rows(features, cutoff))).first()
     counts = features.agg(
         F.count_if(F.col("week_start") < F.lit(cutoff)).alias("train_rows"),
         F.count_if(F.col("week_start") >= F.lit(cutoff)).alias("test_rows"),
@@ -59,9 +57,19 @@ def train_holdout(
         "forest_params": params,
         "holdout_metrics": {"mae": errors["mae"], "rmse": errors["rmse"], "mape": errors["mape"]},
     }
-    modeling.save_bundle(feature_store(spark, data_dir), model, metadata)
+    modeling.save_bundle(store, model, metadata)
+    return model, metadata
+
+
+def train_holdout(
+    spark: SparkSession, data_dir: str, test_weeks: int = TEST_WEEKS, **forest_params
+) -> DataFrame:
+    """Fit the forest on rows before the cutoff, score the holdout, save model and metadata."""
+    features, cutoff = features_and_cutoff(spark, data_dir, test_weeks)
+    _, meta = fit_and_save(feature_store(spark, data_dir), features, cutoff, test_weeks, **forest_params)
+    errors = meta["holdout_metrics"]
     return spark.createDataFrame(
-        [(cutoff, counts["train_rows"], counts["test_rows"], errors["mae"], errors["rmse"], errors["mape"])],
+        [(cutoff, meta["train_rows"], meta["test_rows"], errors["mae"], errors["rmse"], errors["mape"])],
         "cutoff date, train_rows bigint, test_rows bigint, mae double, rmse double, mape double",
     )
 
@@ -105,67 +113,12 @@ def sarima_horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sarima.horizon_errors(sarima.sarima_forecast(train, test), test)
 
 
-METRICS_SCHEMA = "source string, cutoff date, model string, mae double, rmse double, mape double"
-
-
-def metrics_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest stored model metrics, whichever exists first.
-
-    ``source`` is ``evaluation`` (the metrics document of
-    :func:`evaluate_forecasts`, one row per model), else ``holdout`` (the
-    saved forest's holdout metrics, one row), else ``unavailable`` (one row,
-    no values).
-    """
-    reports = feature_store(spark, data_dir).root + "/reports/metrics"
-    try:
-        # One sub-folder per evaluation run; the newest file wins below.
-        doc = spark.read.json(f"{reports}/*")
-    except AnalysisException:
-        doc = None
-    if doc is not None and "cutoff" in doc.columns:
-        latest = doc.withColumn("_file", F.input_file_name())
-        newest = latest.agg(F.max("_file")).first()[0]
-        doc = latest.filter(F.col("_file") == newest)
-        parts = [
-            doc.select(
-                F.lit("evaluation").alias("source"),
-                F.to_date("cutoff").alias("cutoff"),
-                F.lit(name).alias("model"),
-                F.col(f"{name}.mae").cast("double").alias("mae"),
-                F.col(f"{name}.rmse").cast("double").alias("rmse"),
-                F.col(f"{name}.mape").cast("double").alias("mape"),
-            )
-            for name in ev.MODEL_NAMES.values()
-        ]
-        return parts[0].unionByName(parts[1]).unionByName(parts[2])
-    try:
-        _, meta = saved_model(spark, data_dir)
-    except modeling.ModelNotFound:
-        return spark.createDataFrame([("unavailable", None, None, None, None, None)], METRICS_SCHEMA)
-    m = meta["holdout_metrics"]
-    return spark.createDataFrame(
-        [("holdout", meta["cutoff"], "random_forest", m["mae"], m["rmse"], m["mape"])], METRICS_SCHEMA
-    )
-
-
-def evaluate_forecasts(
-    spark: SparkSession, data_dir: str, test_weeks: int | None = None
-) -> DataFrame:
-    """Compare naive, forest and seasonal ARIMA forecasts on the saved model's holdout.
+def compare_models(store: TableStore, model: PipelineModel, features: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Holdout errors of the naive, forest and seasonal ARIMA forecasts.
 
     Writes the metrics document, the holdout predictions, the breakdowns by
     city and by series, and the top-series chart data next to the model.
     """
-    model, meta = saved_model(spark, data_dir)
-    cutoff: dt.date = meta["cutoff"]
-    features = cut_lineage(build_features(spark, data_dir))
-    if test_weeks is not None:
-        asked = ev.find_cutoff(features, test_weeks)
-        if asked < cutoff:
-            raise ValueError(
-                f"test_weeks={test_weeks} gives cutoff {asked}, before the model's cutoff {cutoff}"
-            )
-        cutoff = asked
     train, test = ev.train_rows(features, cutoff), ev.test_rows(features, cutoff)
     forest = modeling.predict(model, test).select(*WEEK_KEY, F.col(modeling.PREDICTION).alias("pred_ml"))
     seasonal = sarima.sarima_forecast(train, test).select(*WEEK_KEY, "pred_sarimax")
@@ -176,7 +129,7 @@ def evaluate_forecasts(
         .select(*FEATURE_NAMES, *ev.PREDICTIONS)
     )
     comparison = ev.model_comparison(holdout, cutoff)
-    out = feature_store(spark, data_dir).root + "/reports"
+    out = store.root + "/reports"
     document = comparison.groupBy().pivot("model", list(ev.MODEL_NAMES.values())).agg(
         F.first(F.struct("mae", "rmse", "mape"))
     ).select(F.lit(cutoff).cast("date").alias("cutoff"), *ev.MODEL_NAMES.values())
@@ -188,8 +141,73 @@ def evaluate_forecasts(
     return comparison
 
 
+def evaluate_forecasts(
+    spark: SparkSession, data_dir: str, test_weeks: int | None = None
+) -> DataFrame:
+    """Compare the three forecasts on the saved model's holdout; see :func:`compare_models`."""
+    model, meta = saved_model(spark, data_dir)
+    cutoff: dt.date = meta["cutoff"]
+    features = cut_lineage(build_features(spark, data_dir))
+    if test_weeks is not None:
+        asked = ev.find_cutoff(features, test_weeks)
+        if asked < cutoff:
+            raise ValueError(
+                f"test_weeks={test_weeks} gives cutoff {asked}, before the model's cutoff {cutoff}"
+            )
+        cutoff = asked
+    return compare_models(feature_store(spark, data_dir), model, features, cutoff)
+
+
+def next_week_forecasts(chosen: str, model: PipelineModel, features: DataFrame, latest: DataFrame) -> DataFrame:
+    """The chosen model's forecast of the week after each series' last observed one.
+
+    ``features`` has all labelled rows, on which the seasonal model is fitted,
+    and ``latest`` the last row of each series, which has no label yet.
+    """
+    rows = latest.select(*WEEK_KEY, F.date_add("week_start", 7).alias("forecast_week"), F.lit(chosen).alias("model"), "current_week_visit_count")
+    forecast = F.col("current_week_visit_count")
+    if chosen == "random_forest":
+        rows = rows.join(modeling.predict(model, latest).select(*WEEK_KEY, modeling.PREDICTION), WEEK_KEY)
+        forecast = F.col(modeling.PREDICTION)
+    elif chosen == "sarimax":
+        rows = rows.join(sarima.sarima_forecast(features, latest).select(*WEEK_KEY, "pred_sarimax"), WEEK_KEY)
+        forecast = F.col("pred_sarimax")
+    return rows.select(*WEEK_KEY, "forecast_week", "model", forecast.alias(modeling.PREDICTION))
+
+
+def best_model(comparison: DataFrame) -> str:
+    """The model with the lowest MAE, then the lowest RMSE, then the simplest one."""
+    errors = {row.model: (row.mae, row.rmse) for row in comparison.collect()}
+    return min(ev.MODEL_NAMES.values(), key=lambda name: errors[name])
+
+
+def forecast_run(spark: SparkSession, data_dir: str, **forest_params) -> DataFrame:
+    """From raw tables to next week's forecasts, by the model that does best on the holdout.
+
+    Builds and stores the weekly features, fits and saves the forest, compares
+    it with the naive and the seasonal forecast, and stores a forecast for
+    each series. Needs nothing stored before, and replaces older results.
+    """
+    store = feature_store(spark, data_dir)
+    rows = cut_lineage(build_features(spark, data_dir, keep_unlabeled=True))
+    features = rows.where(F.col(LABEL).isNotNull())
+    cutoff = ev.find_cutoff(features, TEST_WEEKS)
+    store.write(features, FEATURE_TABLE)
+    model, _ = fit_and_save(store, features, cutoff, **forest_params)
+    chosen = best_model(compare_models(store, model, features, cutoff))
+    store.write(next_week_forecasts(chosen, model, features, rows.where(F.col(LABEL).isNull())), FORECAST_TABLE)
+    return store.read(FORECAST_TABLE)
+
+
+def demand_drivers(spark: SparkSession, data_dir: str, repeats: int = 5, seed: int = 42, **forest_params) -> DataFrame:
+    """How much the holdout forecast depends on each of the forest's inputs; see :func:`importance.input_importance`."""
+    features, cutoff = features_and_cutoff(spark, data_dir)
+    model = modeling.fit_forest(ev.train_rows(features, cutoff), **{**FOREST_PARAMS, **forest_params})
+    return importance.input_importance(model, ev.test_rows(features, cutoff), repeats, seed)
+
+
 def latest_documents(documents: DataFrame) -> DataFrame:
-    """The latest stored metrics of every workspace: ``workspace`` and the columns of :data:`METRICS_SCHEMA`.
+    """The latest stored metrics of every workspace: ``workspace`` and ``source, cutoff, model, mae, rmse, mape``.
 
     A workspace's last whole evaluation counts, with one row per model, else the
     holdout metrics of its last whole training document, else it is

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import modeling, sarima
+from footfall.operators import evaluation as ev
+from footfall.operators import importance, modeling, sarima
 from footfall.plans import modeling as jobs
 from footfall.plans.evaluation import features_and_cutoff
+from footfall.plans.features import build_features
 from footfall.schemas import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
@@ -180,19 +182,63 @@ def test_forecast_series_empty_test_side():
     assert sarima.forecast_series(train, test).empty
 
 
-def test_metrics_latest_sources(spark, trained):
-    data_dir, summary = trained
-    rows = {r.model: r for r in jobs.metrics_latest(spark, data_dir).collect()}
-    if set(rows) == {"random_forest"}:
-        assert rows["random_forest"].source == "holdout"
-        assert rows["random_forest"].mae == pytest.approx(summary.mae)
-    jobs.evaluate_forecasts(spark, data_dir)
-    rows = {r.model: r for r in jobs.metrics_latest(spark, data_dir).collect()}
-    assert set(rows) == {"baseline", "random_forest", "sarimax"}
-    assert {r.source for r in rows.values()} == {"evaluation"}
-    assert rows["random_forest"].cutoff == summary.cutoff
-    other = sf_dir("sf0.001")
-    assert [r.source for r in jobs.metrics_latest(spark, other).collect()] in (["unavailable"], ["holdout"], ["evaluation"] * 3)
+def test_seasonal_fit_follows_growth_that_no_stationary_model_has():
+    y = 20 * 1.06 ** np.arange(40)
+    params = sarima.fit_css(y)
+    assert params[1:3].max() > 1.0
+    assert sarima.forecast(params, y, 3) == pytest.approx(20 * 1.06 ** np.arange(40, 43), rel=1e-3)
+
+
+def test_runaway_forecasts_count_as_failed_fits():
+    y = 2.0 ** np.arange(12)
+    weeks = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * i) for i in range(20)]
+    train = pd.DataFrame({"city": "A", "landmark_id": "x", "week_start": weeks[:12], LABEL: y})
+    test = pd.DataFrame({"city": "A", "landmark_id": "x", "test_week": weeks[12:], "test_count": 1.0})
+    out = sarima.forecast_series(train, test)
+    assert set(out.method) == {"last_label"} and set(out.pred_sarimax) == {y[-1]}
+
+
+def test_forecast_run_publishes_the_best_model(spark):
+    data_dir = sf_dir("odd")
+    published = jobs.forecast_run(spark, data_dir, **SMALL_FOREST)
+    rows = {(r.city, r.landmark_id): r for r in published.collect()}
+    errors = {r.model: (r.mae, r.rmse) for r in jobs.evaluate_forecasts(spark, data_dir).collect()}
+    [chosen] = {r.model for r in rows.values()}
+    assert errors[chosen] == min(errors.values())
+    unlabeled = build_features(spark, data_dir, keep_unlabeled=True).where(F.col(LABEL).isNull()).collect()
+    assert {(r.city, r.landmark_id): r.week_start for r in unlabeled} == {k: r.week_start for k, r in rows.items()}
+    assert all(r.forecast_week == r.week_start + dt.timedelta(days=7) and np.isfinite(r[modeling.PREDICTION]) for r in rows.values())
+    # every model can publish
+    model, _ = jobs.saved_model(spark, data_dir)
+    features = build_features(spark, data_dir)
+    latest = build_features(spark, data_dir, keep_unlabeled=True).where(F.col(LABEL).isNull())
+    for name in errors:
+        found = jobs.next_week_forecasts(name, model, features, latest)
+        assert found.where(f"{modeling.PREDICTION} is not null and not isnan({modeling.PREDICTION})").count() == len(rows)
+
+
+def test_demand_drivers_rank_all_inputs(spark):
+    data_dir = sf_dir("odd")
+    features, cutoff = features_and_cutoff(spark, data_dir)
+    features = features.withColumn("avg_temp", F.lit(7.0))
+    model = modeling.fit_forest(ev.train_rows(features, cutoff), **SMALL_FOREST)
+    test = ev.test_rows(features, cutoff)
+    rows = {r.feature: r for r in importance.input_importance(model, test, repeats=3).collect()}
+    assert set(rows) == set(CATEGORICAL_INPUTS + NUMERIC_INPUTS)
+    assert [r.feature for r in sorted(rows.values(), key=lambda r: r["rank"])] == sorted(rows, key=lambda f: (-rows[f].importance, f))
+    mae = modeling.holdout_errors(modeling.predict(model, test)).first().mae
+    assert all(r.mae == mae and r.shuffled_mae == r.mae + r.importance for r in rows.values())
+    assert rows["avg_temp"].importance == 0 and rows["current_week_visit_count"].importance + rows["rolling_mean_4w"].importance > 0.1
+
+
+def test_exchange_keeps_all_values(spark):
+    table = spark.range(1_000).selectExpr("id", "id % 7 as v").repartition(5)
+    pairs = importance.exchanged(table, ["id"], ["v"], repeats=3, seed=1).collect()
+    for k in range(3):
+        own = [(r.id, r.other.v) for r in pairs if r.repeat == k]
+        assert sorted(i for i, _ in own) == list(range(1_000))
+        assert sorted(v for _, v in own) == sorted(i % 7 for i in range(1_000))
+        assert 50 < sum(v == i % 7 for i, v in own) < 300
 
 
 def test_sarima_horizon_errors_cover_every_test_row(spark):
