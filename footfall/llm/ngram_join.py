@@ -8,13 +8,15 @@ token small; a fixed-size table of counters over all documents tells how common
 a token is.
 
 Documents with equal sets are one node. Within a group that shares a token,
-nodes are first compared with a few leading ones; only nodes that this leaves in
-different components are then compared pair by pair. So a group of thousands of
-near copies doesn't take all its pairs, and no link between components is lost.
+nodes are first compared with a few leading ones, and where this leaves different
+components, with a few others; only nodes that are still in different
+components are then compared pair by pair. So a group of thousands of near copies doesn't take
+all its pairs, and no link between components is lost.
 
 Every set also has a bitmap in which each of its tokens flips one bit. Two
 bitmaps differ in no more bits than their sets differ in tokens, which rules out
-most pairs of a large group before their texts are fetched.
+most pairs of a large group before their texts are fetched. A large set has a
+second, larger bitmap, about as many bits as tokens.
 """
 
 from __future__ import annotations
@@ -40,12 +42,19 @@ PARTS = 16
 #: Orders besides the first, each with its own seed.
 OTHER_ORDERS = (0x51ED2701, 0xA3B19535)
 OTHERS = [f"other{k}" for k in range(len(OTHER_ORDERS))]
-#: Leading nodes of a large group: as many different ones over all the tokens that it shares.
-LEADERS = 8
+#: Leading nodes of a large group, as many different ones over all the tokens that it shares: at first, and where components remain.
+LEADERS, MORE_LEADERS = 4, 16
+#: More leading nodes are drawn at most so often, and only while nodes that share a token make more than so many pairs each.
+MORE_ROUNDS, FEW_PAIRS = 3, 20
 #: Tokens just before a shared one that tell whether two nodes have met already.
 BEFORE = 8
 #: Columns of 64 bits that hold a set's bitmap.
 BITS = [f"bits{k}" for k in range(8)]
+#: SQL for the bits in which the larger bitmaps of two sets differ; the longer one is folded in half.
+DIFFERING_MORE = """aggregate(zip_with(
+    if(size(x_more) > size(y_more), transform(slice(x_more, 1, size(y_more)), (v, i) -> v ^ get(x_more, i + size(y_more))), x_more),
+    if(size(y_more) > size(x_more), transform(slice(y_more, 1, size(x_more)), (v, i) -> v ^ get(y_more, i + size(x_more))), y_more),
+    (v, w) -> bit_count(v ^ w)), 0, (total, bits) -> total + bits)"""
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
@@ -96,20 +105,26 @@ def _prefix_size(n: int, threshold_pct: int) -> int:
     return n - (threshold_pct * n + 99) // 100 + 1
 
 
+def _bitmap(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for each place that an odd number of tokens falls on, in longs."""
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, common: Broadcast, threshold_pct: int, shingle_words: int) -> DataFrame:
-    """Per document its set's size, digest, first tokens and bitmap: ``doc_id, n_shingles, set_key, tokens, bits0`` to ``bits7``."""
+    """Per document its set's size, digest, first tokens and bitmaps: ``doc_id, n_shingles, set_key, tokens, more, bits0`` to ``bits7``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text, shingle_words) for text in _texts(batch)]
             keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             firsts = [_prefix(s, common.value, 0, _prefix_size(len(s), threshold_pct)).view(np.int64) if len(s) else None for s in sets]
-            odd = [np.bincount((s & np.uint64(64 * len(BITS) - 1)).astype(np.int64), minlength=64 * len(BITS)) & 1 for s in sets]
-            bitmaps = np.packbits(np.array(odd, np.uint8).reshape(-1, 64 * len(BITS)), axis=1).view(np.int64)
-            columns = {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(map(len, sets), pa.int64()), "set_key": pa.array(keys, pa.binary()), "tokens": pa.array(firsts, pa.list_(pa.int64()))}
+            bitmaps = np.array([_bitmap(s, 64 * len(BITS)) for s in sets], np.int64).reshape(-1, len(BITS))
+            more = [_bitmap(s, 1 << len(s).bit_length()) if len(s) > 32 * len(BITS) else None for s in sets]
+            columns = {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(map(len, sets), pa.int64()), "set_key": pa.array(keys, pa.binary()), "tokens": pa.array(firsts, pa.list_(pa.int64())), "more": pa.array(more, pa.list_(pa.int64()))}
             yield pa.RecordBatch.from_pydict(columns | dict(zip(BITS, map(pa.array, bitmaps.T.copy()), strict=True)))
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, tokens array<long>" + "".join(f", {c} long" for c in BITS))
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, tokens array<long>, more array<long>" + "".join(f", {c} long" for c in BITS))
 
 
 def other_prefixes(texts: DataFrame, common: Broadcast, threshold_pct: int, shingle_words: int) -> DataFrame:
@@ -201,10 +216,13 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     posted = cut_lineage(posted.select("token", "node", "sharers", F.col("lead.node").alias("lead")))
 
     def of(side: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_n"), *(F.col(c).alias(f"{side}_{c}") for c in BITS))
+        return sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"{side}_n"), *(F.col(c).alias(f"{side}_{c}") for c in ["more", *BITS]))
 
     differing = " + ".join(f"bit_count(x_{c} ^ y_{c})" for c in BITS)
-    may_link = f"100 * least(x_n, y_n) >= {threshold_pct} * greatest(x_n, y_n) and {100 + threshold_pct} * ({differing}) <= {100 - threshold_pct} * (x_n + y_n)"
+    few = f"{100 + threshold_pct} * ({{}}) <= {100 - threshold_pct} * (x_n + y_n)"
+    may_link = f"100 * least(x_n, y_n) >= {threshold_pct} * greatest(x_n, y_n) and {few.format(differing)}"
+    # sets that are similar in size have larger bitmaps of one size, or of which one is twice the other
+    may_link += f" and (x_more is null or y_more is null or {few.format(DIFFERING_MORE)})"
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Of pairs that share a token under the first order, those that do so under every other and are similar enough.
@@ -226,17 +244,34 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     links = linked(first)
     found = connected_components(links)
 
+    def divided(rows: DataFrame) -> DataFrame:
+        """``token, node, component`` where nodes that share a token are in different components."""
+        placed = rows.join(found, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component"))
+        return placed.withColumn("least", F.min("component").over(together)).withColumn("most", F.max("component").over(together)).where("least < most").select("token", "node", "component")
+
     # two nodes that share a token have been compared already, as one of them led
-    placed = posted.where("sharers > 2").join(found, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component"))
-    apart = placed.withColumn("least", F.min("component").over(together)).withColumn("most", F.max("component").over(together)).where("least < most")
+    apart, compared, new = cut_lineage(divided(posted.where("sharers > 2"))), first, True
+    for draw in range(1, MORE_ROUNDS + 1):
+        sharing = apart.groupBy("token").count().agg(F.sum("count").alias("nodes"), F.sum(F.expr("count * (count - 1) div 2")).alias("pairs")).first()
+        if not new or not sharing.nodes or sharing.pairs <= FEW_PAIRS * sharing.nodes:
+            break
+        drawn = F.struct(F.xxhash64(F.lit(draw), "node", F.pmod("token", F.lit(MORE_LEADERS))).alias("draw"), "node", "component")
+        led = apart.withColumn("lead", F.min(drawn).over(together)).where("component != lead.component")
+        led = led.select(F.col("node").alias("x"), F.col("lead.node").alias("y")).distinct()
+        more = cut_lineage(ordered(led.join(of("x"), "x").join(of("y"), "y").where(may_link)).join(compared, ["a", "b"], "left_anti"))
+        added = linked(more)
+        new, compared, links = not added.isEmpty(), compared.unionByName(more), links.unionByName(added)
+        found = connected_components(links)
+        apart = cut_lineage(divided(apart.select("token", "node")))
+
     # a pair meets at its first shared token and, at most, at those that follow a gap of BEFORE others
     before = F.collect_list("token").over(Window.partitionBy("x").orderBy("token").rowsBetween(-BEFORE, -1))
     apart = apart.select("token", F.col("node").alias("x"), "component").join(of("x"), "x").withColumn("x_before", before)
     apart = cut_lineage(apart)
-    other = apart.select("token", F.col("x").alias("y"), F.col("component").alias("other"), *(F.col(f"x_{c}").alias(f"y_{c}") for c in ["n", *BITS, "before"]))
+    other = apart.select("token", F.col("x").alias("y"), F.col("component").alias("other"), *(F.col(f"x_{c}").alias(f"y_{c}") for c in ["n", "more", *BITS, "before"]))
     once = "not arrays_overlap(x_before, y_before)"
     crossing = apart.alias("l").join(other.alias("r"), F.expr(f"l.token = r.token and component < other and {may_link} and {once}"))
-    second = cut_lineage(ordered(crossing).join(first, ["a", "b"], "left_anti"))
+    second = cut_lineage(ordered(crossing).join(compared, ["a", "b"], "left_anti"))
     links = links.unionByName(linked(second))
     found = connected_components(links)
 
