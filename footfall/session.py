@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +68,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within this block, every new DataFrame's actions remove their shuffle files at their end."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, True)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
@@ -74,15 +90,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     from the whole history. Nothing reads the shuffle files behind a checkpoint
     again, so they are removed at once.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
-    spark.conf.set(SHUFFLE_CLEANUP_CONF, True)
-    try:
+    ensure_checkpoint_dir(df.sparkSession)
+    with shuffle_cleanup(df.sparkSession):
         # a new DataFrame, as each keeps the setting that it was made with
         return df.select("*").checkpoint(eager=True)
-    finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
