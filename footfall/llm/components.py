@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from footfall.session import cut_lineage
+from footfall.session import cut_lineage, shuffle_cleanup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     stars = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     stars, before = cut_lineage(stars), None
-    while (now := stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()) != before:
+
+    def digest() -> Row:
+        with shuffle_cleanup(links.sparkSession):
+            return stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+
+    while (now := digest()) != before:
         before = now
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from footfall.llm.components import connected_components
 from footfall.llm.tables import read_corpus_table
 from footfall.llm.words import mix, shingle_set
-from footfall.session import cut_lineage
+from footfall.session import cut_lineage, shuffle_cleanup
 
 #: The counters of token frequencies: 2 ** COUNTER_BITS of them at any data size, summed in PARTS parts.
 COUNTER_BITS = 22
@@ -87,8 +87,9 @@ def hash_counters(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[n
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counters": pa.array([lengths.tobytes()], pa.binary())})
 
     schema = "part int, counters binary"
-    parts = rows.mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
-    found = {row.part: np.frombuffer(row.counters, np.uint8) for row in parts.collect()}
+    with shuffle_cleanup(rows.sparkSession):
+        parts = rows.mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
+        found = {row.part: np.frombuffer(row.counters, np.uint8) for row in parts.collect()}
     empty = np.zeros((1 << COUNTER_BITS) // PARTS, np.uint8)
     return np.concatenate([found.get(part, empty) for part in range(PARTS)])
 
