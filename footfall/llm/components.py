@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.session import cut_lineage, shuffle_cleanup
@@ -13,23 +13,27 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the integer columns ``a`` and ``b``. Every pass hangs each
     node's larger neighbours, then its smaller ones, on the smallest node that
-    it sees, until only stars are left. No node's neighbours are gathered in
-    one place: minima are combined before the shuffle and joined back.
+    it sees, until only stars are left; links that are stars already take no
+    pass. No node's neighbours are gathered in one place: minima are combined
+    before the shuffle and joined back.
     """
-    stars = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    stars, before = cut_lineage(stars), None
 
-    def digest() -> Row:
-        with shuffle_cleanup(links.sparkSession):
-            return stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+    def each(rows: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+        """A row ``u, v`` for each of these pairs of columns, in one scan."""
+        pairs = F.array(*(F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in ends))
+        return rows.select(F.explode(pairs).alias("pair")).select("pair.u", "pair.v")
 
-    while (now := digest()) != before:
-        before = now
-        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    def only_stars(rows: DataFrame) -> bool:
+        """Whether every node hangs on one other, or is such a centre itself."""
+        with shuffle_cleanup(rows.sparkSession):
+            hung = each(rows, ("u", "v"), ("v", "v")).groupBy("u").agg(F.min("v").alias("least"), F.max("v").alias("most"))
+            return hung.where("least < most").count() == 0
+
+    stars = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    while not only_stars(stars):
+        both = each(stars, ("u", "v"), ("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = cut_lineage(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
-    members = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return members.unionByName(stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        stars = cut_lineage(each(large.join(least, "u"), ("v", "m"), ("u", "m")).where("u != v").distinct())
+    return each(stars, ("u", "v"), ("v", "v")).distinct().toDF("node", "component")

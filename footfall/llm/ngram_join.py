@@ -242,8 +242,11 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
 
     led = posted.where("node != lead").select(F.col("node").alias("x"), F.col("lead").alias("y")).distinct()
     first = cut_lineage(ordered(led.join(of("x"), "x").join(of("y"), "y").where(may_link)))
-    links = linked(first)
-    found = connected_components(links)
+    found = connected_components(linked(first))
+
+    def joined(links: DataFrame) -> DataFrame:
+        """The components found so far, joined by more links."""
+        return connected_components(found.toDF("a", "b").unionByName(links))
 
     def divided(rows: DataFrame) -> DataFrame:
         """``token, node, component`` where nodes that share a token are in different components."""
@@ -251,18 +254,20 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
         return placed.withColumn("least", F.min("component").over(together)).withColumn("most", F.max("component").over(together)).where("least < most").select("token", "node", "component")
 
     # two nodes that share a token have been compared already, as one of them led
-    apart, compared, new = cut_lineage(divided(posted.where("sharers > 2"))), first, True
+    apart, compared = cut_lineage(divided(posted.where("sharers > 2"))), first
     for draw in range(1, MORE_ROUNDS + 1):
         sharing = apart.groupBy("token").count().agg(F.sum("count").alias("nodes"), F.sum(F.expr("count * (count - 1) div 2")).alias("pairs")).first()
-        if not new or not sharing.nodes or sharing.pairs <= FEW_PAIRS * sharing.nodes:
+        if not sharing.nodes or sharing.pairs <= FEW_PAIRS * sharing.nodes:
             break
         drawn = F.struct(F.xxhash64(F.lit(draw), "node", F.pmod("token", F.lit(MORE_LEADERS))).alias("draw"), "node", "component")
         led = apart.withColumn("lead", F.min(drawn).over(together)).where("component != lead.component")
         led = led.select(F.col("node").alias("x"), F.col("lead.node").alias("y")).distinct()
         more = cut_lineage(ordered(led.join(of("x"), "x").join(of("y"), "y").where(may_link)).join(compared, ["a", "b"], "left_anti"))
         added = linked(more)
-        new, compared, links = not added.isEmpty(), compared.unionByName(more), links.unionByName(added)
-        found = connected_components(links)
+        compared = compared.unionByName(more)
+        if added.isEmpty():
+            break
+        found = joined(added)
         apart = cut_lineage(divided(apart.select("token", "node")))
 
     # a pair meets at its first shared token and, at most, at those that follow a gap of BEFORE others
@@ -273,8 +278,8 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     once = "not arrays_overlap(x_before, y_before)"
     crossing = apart.alias("l").join(other.alias("r"), F.expr(f"l.token = r.token and component < other and {may_link} and {once}"))
     second = cut_lineage(ordered(crossing).join(compared, ["a", "b"], "left_anti"))
-    links = links.unionByName(linked(second))
-    found = connected_components(links)
+    if not second.isEmpty():
+        found = joined(linked(second))
 
     named = classes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return sets.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
