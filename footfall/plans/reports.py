@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import cleaning, reports, visitors
+from footfall.operators import cleaning, presence, reports, visitors
 from footfall.sources.raw import read_table
 
 
@@ -69,3 +69,13 @@ def landmark_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visitors come back, by month and referral source of their first visit."""
     return visitors.visitor_retention(deduplicated_visits(spark, data_dir))
+
+
+def visitor_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long visitors stay in a city, how many landmarks they see there, and where they go next."""
+    return presence.visitor_trips(deduplicated_visits(spark, data_dir))
+
+
+def landmark_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people are at each landmark at the busiest moment of each day."""
+    return presence.landmark_crowding(deduplicated_visits(spark, data_dir))
