@@ -4,6 +4,8 @@ A split pattern cuts a text into pieces. The pieces that a batch of documents
 brings anew are encoded together in DuckDB: a recursive query holds one row per
 piece and token position, joins neighbouring tokens to the table of merges, and
 contracts each piece's leftmost pair of the lowest rank until none is left.
+Very long pieces are encoded as overlapping windows, which are joined where two
+windows hold the same token.
 Decoding joins token rows to the vocabulary and aggregates their bytes in order.
 """
 
@@ -31,8 +33,10 @@ from footfall.llm.vocab import PieceTable, Ragged
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces per recursive query, and documents whose pieces are looked up together.
-SLICE, DOCS = 20_000, 1_000
+#: Bytes of pieces per recursive query, and documents whose pieces are looked up together.
+SLICE, DOCS = 150_000, 1_000
+#: Bytes from which on a piece is encoded as windows of this width.
+WINDOW = 128
 ADJOINING, LONE_SPACE = re.compile(r"\s\s"), re.compile(r"(?<=\S) (?=\S)")
 
 #: ``pos`` is ordered over all pieces: a piece's number, then the place in it. ``best`` is a rank, then the place of its pair.
@@ -73,6 +77,8 @@ class Codec:
         self._table("vocabulary", token=np.array(list(self.ranks.values()), np.int32), hex=[t.hex() for t in self.ranks])
         self.spaced = np.zeros(max(self.ranks.values()) + 1, bool)
         self.spaced[[rank for token, rank in self.ranks.items() if token[:1] == b" "]] = True
+        self.lengths = np.zeros(len(self.spaced), np.int64)
+        self.lengths[list(self.ranks.values())] = [len(token) for token in self.ranks]
         self.pattern = regex.compile(PATTERN)
         self.pieces = PieceTable(self._encode_pieces, np.int32)
         self.chunks = PieceTable(self._encode_chunks, np.int32)
@@ -85,19 +91,72 @@ class Codec:
         self.db.unregister("rows")
 
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
+        data = [piece.encode() for piece in pieces]
+        long = [k for k, piece in enumerate(data) if len(piece) > WINDOW]
+        if not long:
+            return self._contract(data)
+        encoded = dict(zip(long, self._encode_long([data[k] for k in long]), strict=True))
+        tokens, counts = self._contract([b"" if k in encoded else piece for k, piece in enumerate(data)])
+        runs = _runs(tokens, counts)
+        for k, run in encoded.items():
+            runs[k] = run
+        return np.concatenate(runs), np.array([len(run) for run in runs])
+
+    def _contract(self, pieces: list[bytes]) -> Ragged:
         tokens, counts = [], []
-        for at in range(0, len(pieces), SLICE):
-            part = [piece.encode() for piece in pieces[at : at + SLICE]]
-            lengths = np.array([len(p) for p in part])
-            numbers = np.repeat(np.arange(len(part), dtype=np.int32), lengths)
-            places = np.arange(len(numbers)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            letters = self.letters[np.frombuffer(b"".join(part), np.uint8)]
+        lengths = np.array([len(piece) for piece in pieces])
+        slices = np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE)) + 1
+        for start, end in pairwise([0, *slices.tolist(), len(pieces)]):
+            size = lengths[start:end]
+            numbers = np.repeat(np.arange(end - start, dtype=np.int32), size)
+            places = np.arange(len(numbers)) - np.repeat(np.cumsum(size) - size, size)
+            letters = self.letters[np.frombuffer(b"".join(pieces[start:end]), np.uint8)]
             self.db.register("letters", pa.table({"piece": numbers, "place": places, "token": letters}))
             rows = self.db.execute(MERGE_SQL).fetchnumpy()
             tokens.append(rows["token"])
-            counts.append(np.bincount(rows["piece"], minlength=len(part)))
+            counts.append(np.bincount(rows["piece"], minlength=end - start))
         return np.concatenate(tokens), np.concatenate(counts)
 
+    def _encode_long(self, pieces: list[bytes]) -> list[np.ndarray]:
+        """Token ids of long pieces, in time that grows with their length.
+
+        Tokens are the encoding of a piece exactly if each two neighbours are
+        the encoding of their own bytes. So two windows can be joined at any
+        token that both hold in the same place. Pieces with windows that share
+        none are tried again with windows twice as wide.
+        """
+        encoded: dict[int, np.ndarray] = {}
+        step = WINDOW // 2
+        while left := [k for k in range(len(pieces)) if k not in encoded]:
+            starts = [range(0, max(len(pieces[k]) - step, 1), step) for k in left]
+            windows = [pieces[k][at : at + 2 * step] for k, places in zip(left, starts, strict=True) for at in places]
+            different = list(dict.fromkeys(windows))
+            runs = dict(zip(different, _runs(*self._contract(different)), strict=True))
+            ordered = iter(windows)
+            for k, places in zip(left, starts, strict=True):
+                joined = self._join([runs[next(ordered)] for _ in places], step)
+                if joined is not None:
+                    encoded[k] = joined
+            step *= 2
+        return [encoded[k] for k in range(len(pieces))]
+
+    def _join(self, windows: list[np.ndarray], step: int) -> np.ndarray | None:
+        """The tokens of windows that begin every ``step`` bytes; None if two neighbours share no token."""
+        joined, begin = [], 0
+        window, places = windows[0], self._places(windows[0], 0)
+        for number, following in enumerate(windows[1:], 1):
+            next_places = self._places(following, number * step)
+            shared, here, there = np.intersect1d(places, next_places, assume_unique=True, return_indices=True)
+            if not len(shared):
+                return None
+            joined.append(window[begin : here[0] + 1])
+            window, places, begin = following, next_places, there[0] + 1
+        return np.concatenate([*joined, window[begin:]])
+
+    def _places(self, tokens: np.ndarray, start: int) -> np.ndarray:
+        """One number for each token and the byte at which it ends."""
+        return (start + np.cumsum(self.lengths[tokens])) * len(self.lengths) + tokens
+
     def _encode_chunks(self, chunks: list[str | tuple[str]]) -> Ragged:
         return self.pieces.join([self.pattern.findall(c[0] if isinstance(c, tuple) else " " + c) for c in chunks])
 
@@ -124,6 +183,10 @@ class Codec:
         return self.runs.join(runs)
 
 
+def _runs(tokens: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    return np.split(tokens, np.cumsum(counts)[:-1])
+
+
 def chunks(text: str) -> list[str | tuple[str]]:
     """Cuts a text at single spaces, where the split pattern always begins a new piece.
 

@@ -125,6 +125,9 @@ LABELS = {identifier: label for label, identifiers in IDENTIFIERS.items() for id
 #: A tag with its license expression, such as ``(mit or apache-2.0)``, and an identifier in it.
 TAG = re.compile(r"spdx-license-identifier:([^\n]*)")
 IDENTIFIER = re.compile(r"[a-z0-9][a-z0-9.-]*")
+#: Abbreviations with other meanings too: alone, they name a license only near a word about licensing.
+AMBIGUOUS = re.compile(r"(?:bsd|epl|mpl)(?!\w)")
+LICENSING, NEARBY = re.compile(r"licen[cs]|spdx|copyright"), 80
 VERSION = r"(?:,?\s*(?:version|v\.?)?\s*\d+(?:\.\d+)*)?"
 
 #: Phrases that always give their label, as runs of words.
@@ -202,12 +205,24 @@ def scan(text: str) -> list[Find]:
         for rule in rules()
         if rule.applies(plain)
         for match in _compiled(rule.pattern).finditer(text)
+        if not AMBIGUOUS.match(match[0]) or LICENSING.search(text, max(match.start() - NEARBY, 0), match.end() + NEARBY)
     ]
-    found += identifiers(text)
+    return uncontained(found + list(identifiers(text)))
+
+
+def uncontained(found: list[Find]) -> list[Find]:
+    """Finds by position, without those inside one of a higher priority or a longer one of the same priority.
+
+    Of finds with equal spans and priority, the first label stays. One pass
+    suffices: what could hold a find comes before it in the order by start and
+    falling end, so only the farthest end of each priority is remembered.
+    """
     kept: list[Find] = []
-    for find in sorted(found, key=lambda f: (f.priority, f.start - f.end, f.start, f.label)):
-        if not any(k.start <= find.start and find.end <= k.end for k in kept):
+    reach: dict[int, int] = {}
+    for find in sorted(found, key=lambda f: (f.start, -f.end, f.priority, f.label)):
+        if not any(priority <= find.priority and find.end <= end for priority, end in reach.items()):
             kept.append(find)
+        reach[find.priority] = max(reach.get(find.priority, 0), find.end)
     return sorted(kept, key=lambda f: (f.start, f.end, f.label))
 
 
@@ -216,9 +231,11 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     line = b" " + b" ".join(words) + b" "
     places = []
     for phrase, label in BASE_PHRASES.items():
-        wanted, at = f" {phrase} ".encode(), -1
+        wanted, at, counted, word = f" {phrase} ".encode(), -1, 0, 0
         while (at := line.find(wanted, at + 1)) >= 0:
-            places.append((line.count(b" ", 0, at), label))
+            word += line.count(b" ", counted, at)
+            places.append((word, label))
+            counted = at
     return sorted(places)
 
 

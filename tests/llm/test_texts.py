@@ -32,6 +32,18 @@ def test_byte_bpe_equals_the_library(spark):
     assert bpe.round_trip(documents(spark, []).limit(0), path).count() == 0
 
 
+def test_very_long_words_equal_the_library():
+    codec = bpe.codec(bpe.ranks_path())
+    library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    tokens = ["tion", "ing", "the", "er", "aaa", "ther", "entially", "ness"]
+    texts = ["".join(words(20_000, 3, "etaoinshrdlu")), "x" * 100_001, "=" * 999, "-" * 4_000, "aab" * 3_000, "語テスト日" * 500, "".join(map(tokens.__getitem__, np.random.default_rng(1).integers(0, 8, 3_000)))]
+    texts += ["".join(words(size, size, "abé")) for size in range(15, 60)]
+    ids, counts = codec.encode(texts)
+    expected = [library.encode_ordinary(text) for text in texts]
+    assert counts.tolist() == [len(own) for own in expected]
+    assert ids.tolist() == [token for own in expected for token in own]
+
+
 def test_token_files_hold_what_the_library_encodes(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     library, start = Tokenizer.from_file(path), 0
@@ -96,6 +108,44 @@ def test_contained_finds_are_dropped():
     assert [(f.label, f.priority) for f in finds] == [("apache", 1), ("mit", len(licenses.PHRASINGS) - 1)]
 
 
+def test_abbreviations_with_other_meanings():
+    texts = {"the epl season began": set(), "bsd unix 4.3 and mpl plots": set(), "license: bsd": {"bsd"}, "released under epl 2.0, a free license": {"epl"}}
+    assert {text: {f.label for f in licenses.scan(text)} for text in texts} == texts
+
+
+def test_overlapping_finds_equal_a_comparison_of_all_pairs():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        spans = [(int(a), int(a + n), str(label), int(p)) for a, n, label, p in zip(*(rng.integers(0, k, 12) for k in (12, 9, 3, 4)), strict=True)]
+        found = [licenses.Find(*span, 1.0) for span in set(spans)]
+        kept = []
+        for find in sorted(found, key=lambda f: (f.priority, f.start - f.end, f.start, f.label)):
+            if not any(k.start <= find.start and find.end <= k.end for k in kept):
+                kept.append(find)
+        assert licenses.uncontained(found) == sorted(kept, key=lambda f: (f.start, f.end, f.label))
+
+
+def test_base_phrases_equal_a_count_of_words():
+    for seed in range(20):
+        rng = np.random.default_rng(seed)
+        tokens = [b"mit", b"license", b"apache", b"cc", b"by", b"gnu general public license", b"x"]
+        found = b" ".join(tokens[k] for k in rng.integers(0, len(tokens), 200)).split()
+        expected = sorted(
+            (at, label)
+            for phrase, label in licenses.BASE_PHRASES.items()
+            for at in range(len(found))
+            if found[at : at + len(phrase.split())] == phrase.encode().split()
+        )
+        assert licenses.phrase_places(found) == expected
+
+
+def test_many_mentions_of_licenses():
+    mentions = ["the mit license and the apache license, version 2.0"] * 50_000
+    text = "; ".join(mentions)
+    assert len(licenses.scan(text)) == 100_000
+    assert len(licenses.phrase_places(text.encode().translate(licenses.WORD_BYTES).split())) == 100_000
+
+
 def test_licenses_without_their_name_in_one_line():
     texts = {
         "redistribution and use in source and binary forms, with or\n  without modification, are permitted provided that": {"bsd"},
