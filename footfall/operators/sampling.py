@@ -46,6 +46,33 @@ def weighted_assign(
     return distinct.select(id_col, expr.alias(out_col))
 
 
+def conditional_assign(
+    rows: DataFrame, keys: list[str], given: str, tables: DataFrame, category: str, seed: int = 42
+) -> DataFrame:
+    """Give every row one category from the probability table of its own ``given`` value.
+
+    ``tables`` has ``given``, ``category`` and a ``weight``; a category's
+    probability is its share of the weights with the same ``given`` value, NULL
+    being a value like any other. Output: ``keys``, ``given`` and ``category``, which is
+    NULL where no table has a positive weight. The draw depends on seed and keys only.
+    """
+    along = Window.partitionBy(given).orderBy(category)
+    upper = F.sum("weight").over(along) / F.sum("weight").over(Window.partitionBy(given))
+    intervals = (
+        tables.filter(F.col("weight") > 0)
+        .select(F.col(given).alias("_given"), F.struct(upper.alias("upper"), F.col(category).alias("name")).alias("_interval"))
+        .groupBy("_given")
+        .agg(F.sort_array(F.collect_list("_interval")).alias("_intervals"))
+    )
+    drawn = rows.select(*keys, given, unit_draw(seed, *keys).alias("_u")).join(
+        intervals, F.col(given).eqNullSafe(F.col("_given")), "left"
+    )
+    holding = F.get(F.filter("_intervals", lambda i: F.col("_u") < i["upper"]), F.lit(0))
+    # rounding may leave the last interval's end just below 1
+    found = F.coalesce(holding, F.try_element_at("_intervals", F.lit(-1)))
+    return drawn.select(*keys, given, found["name"].alias(category))
+
+
 def weighted_sample(
     population: DataFrame,
     keys: list[str],
@@ -65,7 +92,7 @@ def weighted_sample(
     is listed under each cell it overlaps, and every draw under the cell
     holding its point, so the interval lookup is an equi-join on the cell
     followed by an exact bounds check. Rows with NULL or non-positive weight
-    are never drawn.
+    are never drawn; positive weights too small for ``scale`` are an error.
 
     Output: ``draw_id`` 0 .. n-1, the key columns and the weight.
     """
@@ -74,13 +101,14 @@ def weighted_sample(
         population.select(*keys, weight)
         .filter(F.col(weight).isNotNull() & (F.col(weight) > 0))
         .withColumn("_w", F.round(F.col(weight) * scale).cast("long"))
-        .filter(F.col("_w") > 0)
         .withColumn("_g", F.pmod(F.xxhash64(*keys), F.lit(groups)))
     )
-    group_totals = pop.groupBy("_g").agg(F.sum("_w").alias("_gw"))
+    group_totals = pop.groupBy("_g").agg(F.sum("_w").alias("_gw"), F.count_if(F.col("_w") == 0).alias("_lost"))
     ordered = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = group_totals.select("_g", (F.sum("_gw").over(ordered) - F.col("_gw")).alias("_off"))
-    total_row = group_totals.agg(F.sum("_gw").alias("t")).first()
+    total_row = group_totals.agg(F.sum("_gw").alias("t"), F.sum("_lost").alias("lost")).first()
+    if total_row["lost"]:
+        raise ValueError(f"{total_row['lost']} positive weights are below {0.5 / scale}; use a larger scale")
     total = int(total_row["t"] or 0)
     if total <= 0 or n <= 0:
         return population.select(F.lit(None).cast("bigint").alias("draw_id"), *keys, weight).limit(0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators import context, sampling
 from footfall.plans.features import weather_flag_rows
@@ -34,3 +35,15 @@ def weighted_sample(spark: SparkSession, data_dir: str, n: int = SAMPLE_DRAWS, s
 
 def weighted_assign(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
     return sampling.weighted_assign(deduplicated_visits(spark, data_dir), "user_id", seed)
+
+
+def missing_referral_sources(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A likely referral source for every visit without one, drawn by the known shares in its city.
+
+    Reports by source can then count all visits without changing a city's shares.
+    """
+    visits = deduplicated_visits(spark, data_dir)
+    known = visits.filter(visits["referral_source"].isNotNull())
+    shares = known.groupBy("city", "referral_source").agg(F.count("*").alias("weight"))
+    missing = visits.filter(visits["referral_source"].isNull())
+    return sampling.conditional_assign(missing, ["visit_id"], "city", shares, "referral_source", seed)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import evaluation as ev
-from footfall.operators import importance, modeling, sarima
+from footfall.operators import importance, modeling, ranges, sarima
 from footfall.plans.evaluation import TEST_WEEKS, features_and_cutoff
 from footfall.plans.features import FEATURE_TABLE, build_features, feature_store
 from footfall.schemas import CATEGORICAL_INPUTS, FEATURE_NAMES, LABEL, NUMERIC_INPUTS, WEEK_KEY
@@ -206,6 +206,16 @@ def demand_drivers(spark: SparkSession, data_dir: str, repeats: int = 5, seed: i
     return importance.input_importance(model, ev.test_rows(features, cutoff), repeats, seed)
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str, **forest_params) -> DataFrame:
+    """Next week's visits with a low and a high value, for the holdout and for each series' latest week."""
+    rows = cut_lineage(build_features(spark, data_dir, keep_unlabeled=True))
+    features = rows.where(F.col(LABEL).isNotNull())
+    cutoff = ev.find_cutoff(features, TEST_WEEKS)
+    model = modeling.fit_forest(ev.train_rows(features, cutoff), **{**FOREST_PARAMS, **forest_params})
+    past = modeling.predict(model, ev.test_rows(features, cutoff))
+    return ranges.forecast_ranges(past, modeling.predict(model, rows.where(F.col(LABEL).isNull())))
+
+
 def latest_documents(documents: DataFrame) -> DataFrame:
     """The latest stored metrics of every workspace: ``workspace`` and ``source, cutoff, model, mae, rmse, mape``.
 

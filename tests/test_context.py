@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import context, sampling
 from footfall.plans import context as jobs
+from footfall.plans.reports import deduplicated_visits
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
 
@@ -109,3 +110,36 @@ def test_weighted_assign(spark):
     assert sorted(again.collect()) == sorted(rows)
     with pytest.raises(ValueError):
         sampling.weighted_assign(ids, "user_id", table={"a": 0.5, "b": 0.4})
+
+
+def test_weights_too_small_to_draw_are_an_error(spark):
+    population = spark.createDataFrame([(1, 1.0), (2, 1e-9), (3, 0.0)], "k long, w double")
+    with pytest.raises(ValueError, match="1 positive weights"):
+        sampling.weighted_sample(population, ["k"], "w", 10)
+    assert sampling.weighted_sample(population, ["k"], "w", 10, scale=1e12).count() == 10
+
+
+def test_conditional_draws_follow_each_table(spark):
+    tables = {"a": {"x": 1.0, "y": 3.0}, "b": {"x": 0.1, "z": 0.2, "y": 0.7, "never": 0.0}, None: {"z": 5.0}}
+    weights = spark.createDataFrame([(g, c, w) for g, own in tables.items() for c, w in own.items()], "g string, c string, weight double")
+    rows = spark.range(30_000).selectExpr("id", "element_at(array('a', 'b', null, 'unknown'), int(id % 4) + 1) as g")
+    got = sampling.conditional_assign(rows, ["id"], "g", weights, "c", seed=5).collect()
+    assert sorted(r.id for r in got) == list(range(30_000))
+    for given, own in tables.items():
+        drawn = [r.c for r in got if r.g == given]
+        assert set(drawn) <= {c for c, w in own.items() if w > 0}
+        for name, weight in own.items():
+            p = weight / sum(own.values())
+            assert abs(drawn.count(name) / len(drawn) - p) <= 5 * math.sqrt(p * (1 - p) / len(drawn)) + 1e-9
+    assert {r.c for r in got if r.g == "unknown"} == {None}
+    again = sampling.conditional_assign(rows.repartition(7), ["id"], "g", weights, "c", seed=5)
+    assert sorted(again.collect(), key=lambda r: r.id) == sorted(got, key=lambda r: r.id)
+
+
+def test_missing_referral_sources_are_known_ones_of_the_city(spark):
+    data_dir = sf_dir("odd")
+    visits = deduplicated_visits(spark, data_dir).select("visit_id", "city", "referral_source").collect()
+    known = {(r.city, r.referral_source) for r in visits if r.referral_source}
+    filled = jobs.missing_referral_sources(spark, data_dir).collect()
+    assert {r.visit_id for r in filled} == {r.visit_id for r in visits if r.referral_source is None} and len(filled) > 100
+    assert all((r.city, r.referral_source) in known for r in filled if r.referral_source or r.city in {c for c, _ in known})

@@ -217,6 +217,19 @@ def test_forecast_run_publishes_the_best_model(spark):
         assert found.where(f"{modeling.PREDICTION} is not null and not isnan({modeling.PREDICTION})").count() == len(rows)
 
 
+def test_forecast_ranges_hold_most_labels(spark):
+    data_dir = sf_dir("odd")
+    rows = jobs.forecast_ranges(spark, data_dir, **SMALL_FOREST).collect()
+    features, cutoff = features_and_cutoff(spark, data_dir)
+    past = [r for r in rows if r[LABEL] is not None]
+    assert {(r.city, r.landmark_id, r.week_start) for r in past} == {tuple(r) for r in ev.test_rows(features, cutoff).select("city", "landmark_id", "week_start").collect()}
+    latest = build_features(spark, data_dir, keep_unlabeled=True).where(F.col(LABEL).isNull())
+    assert len(rows) - len(past) == latest.count() > 0
+    below, above = np.quantile([r[LABEL] / r.predicted for r in past], [0.1, 0.9])
+    assert all(r.low == pytest.approx(r.predicted * below) and r.high == pytest.approx(r.predicted * above) for r in rows)
+    assert 0.75 < np.mean([r.low * (1 - 1e-9) <= r[LABEL] <= r.high * (1 + 1e-9) for r in past])
+
+
 def test_demand_drivers_rank_all_inputs(spark):
     data_dir = sf_dir("odd")
     features, cutoff = features_and_cutoff(spark, data_dir)
