@@ -34,7 +34,7 @@ from footfall.llm.vocab import PieceTable, Ragged
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Bytes of pieces per recursive query, and documents whose pieces are looked up together.
-SLICE, DOCS = 150_000, 1_000
+SLICE, DOCS = 200_000, 1_000
 #: Bytes from which on a piece is encoded as windows of this width.
 WINDOW = 128
 ADJOINING, LONE_SPACE = re.compile(r"\s\s"), re.compile(r"(?<=\S) (?=\S)")
