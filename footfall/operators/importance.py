@@ -48,12 +48,16 @@ def input_importance(model: PipelineModel, test: DataFrame, repeats: int = 5, se
     """
     true_error = F.abs(F.col(LABEL) - F.col(PREDICTION)).alias("_true_error")
     scored = predict(model, test).select(*WEEK_KEY, *INPUTS, LABEL, true_error)
-    pairs = exchanged(scored, WEEK_KEY, INPUTS, repeats, seed)
-    each = pairs.withColumn("feature", F.explode(F.array(*map(F.lit, INPUTS))))
+    # few small rows are scored many times each, so they are dealt to all cores first
+    spark = test.sparkSession
+    pairs = exchanged(scored, WEEK_KEY, INPUTS, repeats, seed).repartition(4 * spark.sparkContext.defaultParallelism)
+    # a row that gets an equal value keeps its forecast and need not be scored again
+    changed = (F.when(~F.col(c).eqNullSafe(F.col(f"other.{c}")), F.lit(c)) for c in INPUTS)
+    each = pairs.withColumn("feature", F.explode(F.array_compact(F.array(*changed))))
     mixed = each.select("feature", LABEL, "_true_error", *(F.when(F.col("feature") == c, F.col(f"other.{c}")).otherwise(F.col(c)).alias(c) for c in INPUTS))
-    # differences row by row leave exactly nothing where no value changed
-    growth = F.avg(F.abs(F.col(LABEL) - F.col(PREDICTION)) - F.col("_true_error")).alias("importance")
+    growth = F.sum(F.abs(F.col(LABEL) - F.col(PREDICTION)) - F.col("_true_error")) / F.lit(test.count() * repeats)
     mae = holdout_errors(predict(model, test)).first()["mae"]
-    found = predict(model, mixed).groupBy("feature").agg(growth)
+    grown = predict(model, mixed).groupBy("feature").agg(growth.alias("importance"))
+    found = spark.createDataFrame([(c,) for c in INPUTS], "feature string").join(grown, "feature", "left").fillna(0.0, ["importance"])
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
     return found.select("feature", F.lit(mae).alias("mae"), (F.lit(mae) + F.col("importance")).alias("shuffled_mae"), "importance", rank.alias("rank"))

@@ -13,6 +13,7 @@ from footfall.plans.features import build_features
 from footfall.schemas import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
+from tests.test_plans import plan_text
 
 SMALL_FOREST = {"num_trees": 12, "max_depth": 5}
 
@@ -236,7 +237,10 @@ def test_demand_drivers_rank_all_inputs(spark):
     features = features.withColumn("avg_temp", F.lit(7.0))
     model = modeling.fit_forest(ev.train_rows(features, cutoff), **SMALL_FOREST)
     test = ev.test_rows(features, cutoff)
-    rows = {r.feature: r for r in importance.input_importance(model, test, repeats=3).collect()}
+    found = importance.input_importance(model, test, repeats=3)
+    # rows are dealt to all cores before they are scored, however small they are
+    assert "RoundRobinPartitioning(" in plan_text(found)
+    rows = {r.feature: r for r in found.collect()}
     assert set(rows) == set(CATEGORICAL_INPUTS + NUMERIC_INPUTS)
     assert [r.feature for r in sorted(rows.values(), key=lambda r: r["rank"])] == sorted(rows, key=lambda f: (-rows[f].importance, f))
     mae = modeling.holdout_errors(modeling.predict(model, test)).first().mae
