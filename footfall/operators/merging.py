@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.joins import broadcast_if_small
 from footfall.operators import weekly
 from footfall.operators.cleaning import latest_by
 from footfall.operators.reports import LATEST_VISITS_CTE
@@ -29,83 +33,61 @@ def month_part(ts) -> object:
     return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
 
 
+def _keyed(rows: DataFrame, keys: list[str], *more) -> DataFrame:
+    return rows.select(*(F.col(k).alias(f"_{k}") for k in keys), *more)
+
+
+def _same(keys: list[str]):
+    """Equal keys between rows and those of :func:`_keyed`; NULL equals NULL."""
+    return reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+
+
 def upsert_parts(
     table, batch: DataFrame, keys: list[str], version: str, part_of, cut=lambda df: df, attach=None
 ) -> None:
-    """Merge ``batch`` into a :class:`PartitionedTable`, rewriting only the parts it touches.
-
-    Touched parts are those of the batch rows and those holding stored
-    versions of the batch keys (a newer version may move a row to another
-    part). Finding the latter reads only the key and part columns of the
-    stored table. ``cut`` materialises the merged rows before they are
-    written, so the write does not re-read what it replaces.
+    """Merge ``batch`` into a :class:`PartitionedTable`, rewriting only the parts it changes.
+
+    Changed parts are those of the batch rows that are newer than the stored
+    ones, and those holding the rows they replace (a newer version may move a
+    row to another part). Of the stored table only the keys are shuffled, to
+    find those delivered again; these are few, and its other rows stay where
+    they are. ``cut`` materialises what is used several times. ``attach`` is
+    called as in ``replace_parts``, with the newer and the replaced rows.
     """
     part = table.part_col
-    fresh = latest_by(batch, keys, version)
+    fresh = cut(latest_by(batch, keys, version))
     current = table.read()
-    holding = current.join(fresh.select(*keys).distinct(), keys, "left_semi").select(
-        part_of(current).alias(part)
-    )
-    parts_df = fresh.select(part_of(fresh).alias(part)).unionByName(holding).distinct()
-    touched = sorted(r[0] for r in parts_df.collect())
-    if not touched and attach is None:
+    again = cut(_keyed(current, keys).join(fresh.select(*keys), _same(keys), "left_semi"))
+    stored = cut(current.join(broadcast_if_small(again), _same(keys), "left_semi"))
+    versions = _keyed(stored, keys, F.col(version).alias("_stored"), F.lit(True).alias("_known"))
+    compared = fresh.join(broadcast_if_small(versions), _same(keys), "left")
+    newer = cut(compared.filter(F.col("_known").isNull() | (F.col("_stored") < F.col(version))).select(*current.columns))
+    replaced = cut(stored.join(_keyed(newer, keys), _same(keys), "left_semi"))
+    changed = newer.select(part_of(newer).alias(part)).unionByName(replaced.select(part_of(replaced).alias(part)))
+    touched = sorted(r[0] for r in changed.distinct().collect())
+    if not touched and (attach is None or table.manifest()):
         return
-    old = table.read_parts(touched)
-    merged = latest_by(old.unionByName(fresh.select(*old.columns)), keys, version)
-    table.replace_parts(cut(merged.withColumn(part, part_of(merged))), touched, attach)
+    kept = table.read_parts(touched).join(broadcast_if_small(_keyed(replaced, keys)), _same(keys), "left_anti")
+    merged = kept.unionByName(newer)
+    write_more = None if attach is None else lambda folder: attach(folder, newer, replaced)
+    table.replace_parts(merged.withColumn(part, part_of(merged)), touched, write_more)
 
 
-def touched_series(previous_visits: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Series whose weekly rows a visits batch can change.
+def refresh_weeks(stored: DataFrame, newer: DataFrame, replaced: DataFrame, cut=lambda df: df) -> tuple[DataFrame, DataFrame]:
+    """The weekly sums after a visits batch, and the series that it changes.
 
-    Those of the batch rows, plus those of the stored versions of the same
-    visit_ids, since a re-delivered version may move a visit to another
-    series.
-    """
-    new = batch.select(*SERIES_KEY)
-    if previous_visits is not None:
-        moved = previous_visits.join(batch.select("visit_id").distinct(), "visit_id", "left_semi")
-        new = new.unionByName(moved.select(*SERIES_KEY))
-    return new.filter(F.col("city").isNotNull() & F.col("landmark_id").isNotNull()).distinct()
-
-
-def rows_for_refresh(
-    previous_visits: DataFrame | None, batch: DataFrame, touched: DataFrame
-) -> DataFrame | None:
-    """Stored visit rows that can matter for the touched series after a batch.
-
-    Rows of the touched series, plus every stored version of the batch's
-    visit_ids (a newer stored version, even one without a series, must still
-    win over an older re-delivery). Other rows cannot change a touched
-    series, so the refresh never deduplicates the whole table.
+    ``newer`` visits are added to the sums and those they replaced are taken
+    off; all sums are whole numbers, so nothing is lost by rounding.
     """
-    if previous_visits is None:
-        return None
-    in_series = previous_visits.join(F.broadcast(touched), SERIES_KEY, "left_semi")
-    same_ids = previous_visits.join(batch.select("visit_id").distinct(), "visit_id", "left_semi")
-    return in_series.unionByName(same_ids)
-
-
-def refresh_features(
-    stored: DataFrame | None,
-    merged_visits: DataFrame,
-    touched: DataFrame,
-    landmarks: DataFrame,
-    weather_flags: DataFrame,
-    events: DataFrame,
-    holidays: DataFrame,
-) -> DataFrame:
-    """The feature table after a visits batch, equal to a full rebuild.
+    changes = cut(weekly.weekly_sums(newer).unionByName(weekly.weekly_sums(replaced, -1)))
+    return weekly.added_sums(stored.unionByName(changes)), changes.select(*SERIES_KEY).distinct()
 
-    Series windows never cross series, so only the touched series are
-    recomputed, from all their merged visits; every other row is kept.
-    """
-    series_visits = merged_visits.join(touched, SERIES_KEY, "left_semi")
-    rebuilt = weekly.weekly_features(series_visits, landmarks, weather_flags, events, holidays)
+
+def refresh_features(stored: DataFrame | None, rebuilt: DataFrame, touched: DataFrame) -> DataFrame:
+    """The stored feature table with the rows of the touched series replaced by the rebuilt ones."""
     if stored is None:
         return rebuilt
-    kept = stored.join(touched, SERIES_KEY, "left_anti")
-    return kept.unionByName(rebuilt)
+    return stored.join(touched, SERIES_KEY, "left_anti").unionByName(rebuilt)
 
 
 # Reference SQL (DuckDB) of the stored tables after merging every delivered row.

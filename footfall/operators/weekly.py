@@ -49,6 +49,50 @@ def weekly_visits(visits: DataFrame) -> DataFrame:
     )
 
 
+def weekly_sums(visits: DataFrame, sign: int = 1) -> DataFrame:
+    """Per (city, landmark_id, Monday week): the whole numbers behind :func:`weekly_visits`, times ``sign``.
+
+    Sums of different visits can be added and taken off; see :func:`added_sums`.
+    """
+    ts = F.col("visit_timestamp")
+    summed = {
+        "weekend": is_weekend(ts).cast("int"),
+        "returning": F.col("is_returning_user").cast("int"),
+        "duration": F.col("session_duration_sec"),
+        "party": F.col("party_size"),
+    }
+    known = visits.filter(F.col("city").isNotNull() & F.col("landmark_id").isNotNull() & ts.isNotNull())
+    return known.groupBy("city", "landmark_id", week_start(ts).alias("week_start")).agg(
+        (F.count(F.lit(1)) * sign).alias(COUNT),
+        *((F.coalesce(F.sum(value), F.lit(0)) * sign).alias(f"{name}_sum") for name, value in summed.items()),
+        *((F.count(value) * sign).alias(f"{name}_count") for name, value in summed.items()),
+    )
+
+
+def added_sums(sums: DataFrame) -> DataFrame:
+    """Rows of :func:`weekly_sums` added up per series and week; weeks left without visits are dropped."""
+    keys = ["city", "landmark_id", "week_start"]
+    added = sums.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums.columns if c not in keys))
+    return added.filter(F.col(COUNT) > 0)
+
+
+def visits_of_sums(sums: DataFrame) -> DataFrame:
+    """The rows of :func:`weekly_visits` from their sums."""
+    means = {
+        "weekend": "is_weekend_ratio",
+        "returning": "returning_user_ratio",
+        "duration": "avg_session_duration_sec",
+        "party": "avg_party_size",
+    }
+    return sums.select(
+        "city",
+        "landmark_id",
+        "week_start",
+        COUNT,
+        *(F.try_divide(F.col(f"{c}_sum").cast("double"), F.col(f"{c}_count").cast("double")).alias(mean) for c, mean in means.items()),
+    )
+
+
 def weekly_weather(flags: DataFrame) -> DataFrame:
     """Per (city, Monday week) weather summary from :func:`weather_flags` rows."""
     return flags.groupBy("city", week_start("date").alias("week_start")).agg(
@@ -167,7 +211,18 @@ def weekly_features(
     series' last observed week is kept with a NULL label so that it can be
     forecast.
     """
-    weekly = weekly_visits(visits)
+    return features_of_weeks(weekly_visits(visits), landmarks, weather_flags, events, holidays, keep_unlabeled)
+
+
+def features_of_weeks(
+    weekly: DataFrame,
+    landmarks: DataFrame,
+    weather_flags: DataFrame,
+    events: DataFrame,
+    holidays: DataFrame,
+    keep_unlabeled: bool = False,
+) -> DataFrame:
+    """:func:`weekly_features` from the rows of :func:`weekly_visits`."""
     meta = broadcast_if_small(
         landmarks.select(
             *SERIES_KEY,

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.operators import merging
+from footfall.operators import merging, weekly
 from footfall.operators.cleaning import flatten_catalog, latest_weather, weather_flags
 from footfall.plans.features import feature_store
-from footfall.schemas import RAW_SCHEMAS, VISITS
+from footfall.schemas import RAW_SCHEMAS, SERIES_KEY, VISITS
 from footfall.session import cut_lineage
 from footfall.sources.raw import read_table
 from footfall.sources.store import PartitionedTable, TableStore
@@ -118,9 +118,10 @@ class FeatureRefresher:
     """Keeps a stored feature table equal to a full rebuild over all visits received so far.
 
     The merged visits are kept in parts by visit month, so a batch rewrites
-    only the months it touches; the refreshed feature table is written into
-    the same version and named in the same commit record, so visits and
-    features can never be seen out of step. Reprocessing a batch after a stop
+    only the months it changes. Weekly sums are kept beside them, so the changed
+    series are rebuilt without reading their visits again. Sums and the refreshed
+    feature table are written into the same version and named in the same commit
+    record, so visits and features can never be seen out of step. Reprocessing a batch after a stop
     gives the same state.
     """
 
@@ -137,6 +138,11 @@ class FeatureRefresher:
         path = self.visits.commit_info("features")
         return None if path is None else self.spark.read.parquet(path)
 
+    def _stored_sums(self) -> DataFrame:
+        """Weekly sums of the stored visits; added up anew where none are stored with them."""
+        path = self.visits.commit_info("weeks")
+        return weekly.weekly_sums(self.visits.read()) if path is None else self.spark.read.parquet(path)
+
     def features(self) -> DataFrame:
         features = self._stored_features()
         if features is None:
@@ -145,24 +151,22 @@ class FeatureRefresher:
 
     def apply(self, batch: DataFrame) -> None:
         """Merge one batch of delivered visits and refresh the affected series."""
-        before = self.visits.read() if self.visits.manifest() else None
         features = self._stored_features()
-        batch = batch.select(*VISIT_COLUMNS)
-        touched = cut_lineage(merging.touched_series(before, batch))
-        after = merging.upsert_latest(
-            merging.rows_for_refresh(before, batch, touched), batch, ["visit_id"], "received_at"
-        )
-
-        def write_features(folder: str) -> dict:
-            refreshed = merging.refresh_features(
-                features, after, touched, self.landmarks, self.weather, self.events, self.holidays
+        sums = self._stored_sums()
+
+        def write_features(folder: str, newer: DataFrame, replaced: DataFrame) -> dict:
+            weeks, touched = merging.refresh_weeks(sums, newer, replaced, cut_lineage)
+            weeks.write.parquet(f"{folder}/weeks")
+            series = self.spark.read.parquet(f"{folder}/weeks").join(touched, SERIES_KEY, "left_semi")
+            rebuilt = weekly.features_of_weeks(
+                weekly.visits_of_sums(series), self.landmarks, self.weather, self.events, self.holidays
             )
-            refreshed.write.parquet(folder)
-            return {"features": folder}
+            merging.refresh_features(features, rebuilt, touched).write.parquet(f"{folder}/features")
+            return {"features": f"{folder}/features", "weeks": f"{folder}/weeks"}
 
         merging.upsert_parts(
             self.visits,
-            batch,
+            batch.select(*VISIT_COLUMNS),
             ["visit_id"],
             "received_at",
             lambda df: merging.month_part(df["visit_timestamp"]),

@@ -22,6 +22,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class TableStore:
@@ -152,7 +153,8 @@ class PartitionedTable:
         df.write.partitionBy(self.part_col).parquet(path)
         extra = attach(f"{path}_attached") if attach is not None else {}
         manifest = {p: v for p, v in self.manifest().items() if p not in set(touched)}
-        written = [r[0] for r in df.select(self.part_col).distinct().collect()]
+        stored = self.store.spark.read.schema(T.StructType([T.StructField(self.part_col, T.StringType())])).parquet(path)
+        written = [r[0] for r in stored.distinct().collect()]
         for part in written:
             manifest[part] = f"{path}/{self.part_col}={part}"
         self.store.commit(self.name, version, manifest=json.dumps(manifest, sort_keys=True), **extra)

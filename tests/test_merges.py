@@ -9,6 +9,7 @@ from footfall.operators import merging
 from footfall.operators.cleaning import latest_visits
 from footfall.plans import merges as jobs
 from footfall.plans.features import build_features
+from footfall.schemas import VISITS
 from footfall.sources.raw import SchemaMismatch, read_table
 from footfall.sources.store import TableStore
 from tests.conftest import sf_dir
@@ -158,6 +159,22 @@ def test_incremental_upsert_rewrites_only_touched_months(spark):
     assert got.filter(F.col("visit_id") == vid).first().visit_timestamp == dt.datetime(2024, 3, 15, 12)
 
 
+def test_visits_that_arrive_again_rewrite_nothing(spark):
+    # Made-up visits of three months; the second delivery brings one new visit only.
+    columns = "visit_id string, city string, landmark_id string, visit_timestamp timestamp_ntz, received_at timestamp_ntz"
+    rows = [(f"v{m}", "Rome", "tower", dt.datetime(2024, m, 3), dt.datetime(2024, m, 4)) for m in (1, 2, 3)]
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in VISITS.fields if f.name not in columns]
+    table = jobs.visits_table(TableStore(spark, tempfile.mkdtemp(prefix="footfall-again-")))
+    jobs.upsert_visits(table, spark.createDataFrame(rows, columns).select("*", *missing))
+    before = table.manifest()
+    assert set(before) == {"2024-01", "2024-02", "2024-03"}
+    new = ("v4", "Rome", "tower", dt.datetime(2024, 3, 5), dt.datetime(2024, 3, 6))
+    jobs.upsert_visits(table, spark.createDataFrame([*rows, new], columns).select("*", *missing))
+    after = table.manifest()
+    assert {p for p in after if after[p] != before[p]} == {"2024-03"}
+    assert sorted(r.visit_id for r in table.read().collect()) == ["v1", "v2", "v3", "v4"]
+
+
 def test_newer_stored_version_without_series_beats_older_redelivery(spark):
     data_dir = sf_dir("sf0.001")
     visits = read_table(spark, data_dir, "visits")
