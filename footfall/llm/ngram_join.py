@@ -44,8 +44,12 @@ OTHER_ORDERS = (0x51ED2701, 0xA3B19535)
 OTHERS = [f"other{k}" for k in range(len(OTHER_ORDERS))]
 #: Leading nodes of a large group, as many different ones over all the tokens that it shares: at first, and where components remain.
 LEADERS, MORE_LEADERS = 4, 16
-#: More leading nodes are drawn at most so often, and only while nodes that share a token make more than so many pairs each.
-MORE_ROUNDS, FEW_PAIRS = 3, 20
+#: So many times more leading nodes are drawn, all at once, and only if nodes that share a token make more than so many pairs each.
+MORE_DRAWS, FEW_PAIRS = 3, 20
+#: Hashes of ids are looked up in 2 ** ID_BITS bits at any data size, summed in parts of ID_PART bits.
+ID_BITS, ID_PART = 25, 1 << 15
+#: Sets that a task keeps while it compares pairs, as leading nodes are in many of them.
+KEPT_SETS = 16
 #: Tokens just before a shared one that tell whether two nodes have met already.
 BEFORE = 8
 #: Columns of 64 bits that hold a set's bitmap.
@@ -88,7 +92,9 @@ def hash_counters(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[n
 
     schema = "part int, counters binary"
     with shuffle_cleanup(rows.sparkSession):
-        parts = rows.mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
+        # every task sends its counters, so small partitions are counted together
+        tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+        parts = rows.coalesce(tasks).mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
         found = {row.part: np.frombuffer(row.counters, np.uint8) for row in parts.collect()}
     empty = np.zeros((1 << COUNTER_BITS) // PARTS, np.uint8)
     return np.concatenate([found.get(part, empty) for part in range(PARTS)])
@@ -128,41 +134,34 @@ def shingle_sets(docs: DataFrame, common: Broadcast, threshold_pct: int, shingle
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, tokens array<long>, more array<long>" + "".join(f", {c} long" for c in BITS))
 
 
-def other_prefixes(texts: DataFrame, common: Broadcast, threshold_pct: int, shingle_words: int) -> DataFrame:
-    """Each set's first tokens under the other orders: ``id, other0, other1``.
+def texts_of(docs: DataFrame, ids: DataFrame, common: Broadcast, threshold_pct: int, shingle_words: int) -> DataFrame:
+    """The documents whose ``id`` is in ``ids``, with their sets' first tokens under the other orders: ``id, text, other0, other1``.
 
-    These tokens are cut to 32 bits: two that fall together can only add a
-    candidate, never lose one.
+    Ids are looked up by a hash, so a few other documents may come along, and no
+    text is shuffled. The tokens are cut to 32 bits: two that fall together can
+    only add a candidate, never lose one.
     """
+    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - ID_BITS).alias("place")
+    wanted = np.zeros((1 << ID_BITS) // 8, np.uint8)
+    with shuffle_cleanup(docs.sparkSession):
+        places = ids.select(place).select(F.expr(f"place div {ID_PART}").alias("part"), (F.col("place") % ID_PART).alias("bit"))
+        for row in places.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
+            wanted[row.part * ID_PART // 8 :][: len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    bits = docs.sparkSession.sparkContext.broadcast(wanted)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            places = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((bits.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1))
             others: list[list] = [[] for _ in OTHERS]
             for text in _texts(batch):
                 tokens = shingle_set(text, shingle_words)
                 for seed, prefixes in zip(OTHER_ORDERS, others, strict=True):
-                    prefixes.append(_prefix(tokens, common.value, seed, _prefix_size(len(tokens), threshold_pct)).astype(np.uint32).view(np.int32))
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id")} | {c: pa.array(p, pa.list_(pa.int32())) for c, p in zip(OTHERS, others, strict=True)})
-
-    return texts.mapInArrow(describe, "id long" + "".join(f", {c} array<int>" for c in OTHERS))
-
-
-def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, text`` of the documents whose ``id`` is in ``ids``.
-
-    Counters of the ids, as large at any data size, let few other texts into the shuffle.
-    """
+                    first = _prefix(tokens, common.value, seed, _prefix_size(len(tokens), threshold_pct)) if len(tokens) else tokens
+                    prefixes.append(first.astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("id", "text")} | {c: pa.array(p, pa.list_(pa.int32())) for c, p in zip(OTHERS, others, strict=True)})
 
-    def hashed(column: pa.Array) -> np.ndarray:
-        return mix(column.fill_null(0).to_numpy().view(np.uint64))
-
-    wanted = docs.sparkSession.sparkContext.broadcast(hash_counters(ids.select("id"), lambda batch: iter([hashed(batch.column("id"))])))
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(wanted.value[hashed(batch.column("id")) >> np.uint64(64 - COUNTER_BITS)] > 0))
-
-    return docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(select, "id long, text string").join(ids, "id")
+    return docs.select(F.col("doc_id").alias("id"), "text").select("id", "text", place).mapInArrow(select, "id long, text string" + "".join(f", {c} array<int>" for c in OTHERS))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold_pct: int, shingle_words: int) -> DataFrame:
@@ -172,25 +171,27 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold_pct: int, shingl
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: dict[str, tuple] = {"a": (None, None), "b": (None, None)}
+        kept_sets: dict[int, np.ndarray] = {}
 
-        def tokens(side: str, key: int, text: bytes) -> np.ndarray:
-            if last[side][0] != key:
-                last[side] = (key, shingle_set(text, shingle_words))
-            return last[side][1]
+        def tokens(key: int, text: bytes) -> np.ndarray:
+            if key not in kept_sets:
+                if len(kept_sets) == KEPT_SETS:
+                    del kept_sets[next(iter(kept_sets))]
+                kept_sets[key] = shingle_set(text, shingle_words)
+            return kept_sets[key]
 
         for batch in batches:
             rows = zip(*(batch.column(c).to_pylist() for c in ("a", "b")), *(batch.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b")), strict=True)
             kept = []
             for a, b, text_a, text_b in rows:
-                x, y = tokens("a", a, text_a), tokens("b", b, text_b)
+                x, y = tokens(a, text_a), tokens(b, text_b)
                 both = np.sort(np.concatenate((x, y)))
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 kept.append(100 * shared >= threshold_pct * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    both = pairs.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    both = pairs.select("a", "b").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    both = both.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
@@ -208,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
     common = docs.sparkSession.sparkContext.broadcast(frequencies)
     sets = cut_lineage(shingle_sets(docs, common, threshold_pct, shingle_words))
     classes = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    nodes = sets.join(classes.select(F.col("node").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("node"), "tokens")
+    nodes = sets.where("set_key is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "tokens")).alias("least")).select(F.col("least.doc_id").alias("node"), "least.tokens")
 
     together = Window.partitionBy("token")
     lead = F.min(F.struct(F.xxhash64("node", F.pmod("token", F.lit(LEADERS))).alias("draw"), "node")).over(together)
@@ -230,18 +231,21 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
 
         Only their texts are fetched.
         """
-        texts = cut_lineage(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-        prefixes = cut_lineage(other_prefixes(texts, common, threshold_pct, shingle_words))
+        texts = cut_lineage(texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), common, threshold_pct, shingle_words))
         for side in ("a", "b"):
-            pairs = pairs.join(prefixes.select(F.col("id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in OTHERS)), side)
+            pairs = pairs.join(texts.select(F.col("id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in OTHERS)), side)
         sharing = pairs.where(" and ".join(f"arrays_overlap(a_{c}, b_{c})" for c in OTHERS)).select("a", "b")
         return cut_lineage(similar_pairs(sharing, texts, threshold_pct, shingle_words))
 
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
-    led = posted.where("node != lead").select(F.col("node").alias("x"), F.col("lead").alias("y")).distinct()
-    first = cut_lineage(ordered(led.join(of("x"), "x").join(of("y"), "y").where(may_link)))
+    def likely(led: DataFrame) -> DataFrame:
+        """Pairs of a ``node`` and its ``lead`` whose sizes and bitmaps let them link."""
+        pairs = led.select(F.least("node", "lead").alias("x"), F.greatest("node", "lead").alias("y")).distinct()
+        return pairs.join(of("x"), "x").join(of("y"), "y").where(may_link).select(F.col("x").alias("a"), F.col("y").alias("b"))
+
+    first = cut_lineage(likely(posted.where("node != lead")))
     found = connected_components(linked(first))
 
     def joined(links: DataFrame) -> DataFrame:
@@ -255,20 +259,16 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85, shingle_word
 
     # two nodes that share a token have been compared already, as one of them led
     apart, compared = cut_lineage(divided(posted.where("sharers > 2"))), first
-    for draw in range(1, MORE_ROUNDS + 1):
-        sharing = apart.groupBy("token").count().agg(F.sum("count").alias("nodes"), F.sum(F.expr("count * (count - 1) div 2")).alias("pairs")).first()
-        if not sharing.nodes or sharing.pairs <= FEW_PAIRS * sharing.nodes:
-            break
-        drawn = F.struct(F.xxhash64(F.lit(draw), "node", F.pmod("token", F.lit(MORE_LEADERS))).alias("draw"), "node", "component")
-        led = apart.withColumn("lead", F.min(drawn).over(together)).where("component != lead.component")
-        led = led.select(F.col("node").alias("x"), F.col("lead.node").alias("y")).distinct()
-        more = cut_lineage(ordered(led.join(of("x"), "x").join(of("y"), "y").where(may_link)).join(compared, ["a", "b"], "left_anti"))
-        added = linked(more)
-        compared = compared.unionByName(more)
-        if added.isEmpty():
-            break
-        found = joined(added)
-        apart = cut_lineage(divided(apart.select("token", "node")))
+    sharing = apart.groupBy("token").count().agg(F.sum("count").alias("nodes"), F.sum(F.expr("count * (count - 1) div 2")).alias("pairs")).first()
+    if sharing.nodes and sharing.pairs > FEW_PAIRS * sharing.nodes:
+        draws = [F.struct(F.xxhash64(F.lit(k), "node", F.pmod("token", F.lit(MORE_LEADERS))).alias("draw"), "node", "component") for k in range(1, MORE_DRAWS + 1)]
+        led = apart.select("node", "component", F.array(*(F.min(drawn).over(together) for drawn in draws)).alias("leads"))
+        led = led.select("node", "component", F.explode("leads").alias("lead")).where("component != lead.component").select("node", F.col("lead.node").alias("lead"))
+        more = cut_lineage(likely(led).join(compared, ["a", "b"], "left_anti"))
+        added, compared = linked(more), compared.unionByName(more)
+        if not added.isEmpty():
+            found = joined(added)
+            apart = cut_lineage(divided(apart.select("token", "node")))
 
     # a pair meets at its first shared token and, at most, at those that follow a gap of BEFORE others
     before = F.collect_list("token").over(Window.partitionBy("x").orderBy("token").rowsBetween(-BEFORE, -1))

@@ -58,6 +58,21 @@ def test_components_of_a_long_chain(spark):
     assert found == {k: 10 for k in range(10, 61)} | {90: 90, 100: 90}
 
 
+def test_components_of_few_links_take_few_jobs(spark):
+    links = spark.createDataFrame([(k, k + 1) for k in range(300)], "a long, b long")
+    spark.sparkContext.setJobGroup("few links", "components of few links")
+    try:
+        assert {r.component for r in connected_components(links).collect()} == {0}
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few links")) <= 8
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_components_of_many_links_are_found_in_passes(spark, monkeypatch):
+    monkeypatch.setattr("footfall.llm.components.FEW_LINKS", 10)
+    test_components_of_a_long_chain(spark)
+
+
 def test_only_the_first_copy_of_a_run_stays(spark):
     long_line = " ".join(words(25, 1))
     short = [" ".join(words(8, k)) for k in range(2, 8)]
